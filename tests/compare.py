@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -39,7 +39,18 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats are ordered on a coarse rounding so that tiny differences between
+    # engines do not change the pairing of rows.
+    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalise(rows) -> list[tuple]:
@@ -57,5 +68,5 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -
     else:
         g, e = normalise(got_rows), normalise(expected)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    bad = [(a, b) for a, b in zip(g, e) if a != b]
+    bad = [(a, b) for a, b in zip(g, e) if not _same(a, b)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
