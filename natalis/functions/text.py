@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c: str | Column) -> Column:
@@ -86,7 +87,7 @@ def percent_text(p: Column) -> Column:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape_entities(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
