@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions.recode import (
-    UNKNOWN_YEAR, decade_label, not_unknown_year, recode_rare_bucket, recode_sex, year_as_int,
+    RARE_BUCKET, UNKNOWN_YEAR, decade_label, not_unknown_year, recode_rare_bucket, recode_sex, year_as_int,
 )
 from natalis.session import table_path
-from natalis.sources.tables import national
+from natalis.sources.tables import CLEAN_SCHEMA, national
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,22 @@ def clean_births(nat: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned national rows computed from the stored extract (lazy)."""
-    return clean_births(national(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Cleaned national rows computed from the stored extract (lazy).
+
+    ``names`` optionally restricts the rows to cleaned names among a few
+    literals.  For a literal that does not contain the rare-bucket text, the
+    cleaned name equals it exactly when the raw name does, so the restriction
+    is applied to the raw column, where the Parquet reader can use it to skip
+    row groups.
+    """
+    nat = national(spark, data_dir)
+    if names is not None:
+        raw = [n for n in names if RARE_BUCKET not in n]
+        if len(raw) == len(names):
+            nat = nat.where(F.col("preusuel").isin(*raw))
+        return clean_births(nat).where(F.col("prenom").isin(*names))
+    return clean_births(nat)
 
 
 def count_unknown_year(clean: DataFrame) -> DataFrame:
@@ -49,18 +62,26 @@ def count_unknown_year(clean: DataFrame) -> DataFrame:
 
 
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned table, verify it and return it read back.
+    """Write the cleaned table partitioned by year, verify it and return it read back.
 
     The write replaces any earlier version, so a rerun leaves each row once.
-    The check reads the written table: it reports the row count and fails the
-    job if an unknown year survived.  A year that is not an integer fails the
-    write itself.
+    Year partitions let later jobs that filter on years read only those
+    directories; a rebalance before the write splits large years over several
+    tasks, so no year is written by one task and no task writes a file per
+    year.  The row count and the rows that still read 'XXXX' are observed
+    while the rows are written, without a second pass; a violation fails the
+    job.  A year that is not an integer fails the write itself.
     """
     path = table_path(spark, "clean_births")
-    clean_rows(spark, data_dir).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    check = count_unknown_year(stored).first()
+    observed = Observation("clean_check")
+    rows = clean_rows(spark, data_dir).observe(
+        observed,
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("annee").cast("string") == F.lit(UNKNOWN_YEAR)).alias("n_violations"),
+    )
+    rows.hint("rebalance", "annee").write.mode("overwrite").partitionBy("annee").parquet(path)
+    check = observed.get
     log.info("clean table: %s rows, %s with an unknown year", check["n_rows"], check["n_violations"])
     if check["n_violations"]:
         raise ValueError(f"{check['n_violations']} rows of the clean table keep the unknown year")
-    return stored
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_SCHEMA.names)

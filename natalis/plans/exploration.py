@@ -85,12 +85,14 @@ def extinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def years_with_both_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years in which both names were given."""
-    return cohorts.shared_periods(clean_rows(spark, data_dir), "prenom", "annee", NAME_A, NAME_B)
+    rows = clean_rows(spark, data_dir, names=(NAME_A, NAME_B))
+    return cohorts.shared_periods(rows, "prenom", "annee", NAME_A, NAME_B)
 
 
 def years_with_one_name_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years in which the second name was given but not the first."""
-    return cohorts.exclusive_periods(clean_rows(spark, data_dir), "prenom", "annee", NAME_B, NAME_A)
+    rows = clean_rows(spark, data_dir, names=(NAME_A, NAME_B))
+    return cohorts.exclusive_periods(rows, "prenom", "annee", NAME_B, NAME_A)
 
 
 # --- per name and per year -------------------------------------------------------

@@ -74,6 +74,7 @@ def rank_years_diversity(clean: DataFrame, by_sex: bool = False, sex: str | None
 
 
 def rank_decades(clean: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Decades ranked by the pooled births of ``names`` (clean rows of those names)."""
     groups = _births(clean.where(F.col("prenom").isin(*names)), ["decade"])
     return _ranked(groups, [desc("births")], ["decade", "births"], bounded=True)
 
@@ -112,12 +113,12 @@ def rank_years_by_births_girls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_decades_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decades ranked by births of one name."""
-    return rank_decades(clean_rows(spark, data_dir), (DECADE_NAME,))
+    return rank_decades(clean_rows(spark, data_dir, names=(DECADE_NAME,)), (DECADE_NAME,))
 
 
 def rank_decades_for_name_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decades ranked by the pooled births of a fixed set of names."""
-    return rank_decades(clean_rows(spark, data_dir), DECADE_NAME_SET)
+    return rank_decades(clean_rows(spark, data_dir, names=DECADE_NAME_SET), DECADE_NAME_SET)
 
 
 def rank_years_by_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
