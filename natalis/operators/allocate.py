@@ -6,11 +6,14 @@ unit at a time to the rows with the largest ``(n*T) mod S``, ties broken by
 the given columns.  The adjusted values then sum to ``T`` exactly and each
 is within 1 of ``n*T/S``.
 
-Finding the rows that get a unit does not sort a group: remainders are first
-counted per group and value (a partial aggregate), a cumulative count over
-those distinct remainders gives each group's threshold remainder and how many
-rows at the threshold still need a unit, and only the rows *at* the threshold
-are ordered by the tie-break columns.
+Picking "the first m rows of a group in a given order" must not sort a whole
+group in one task, since one group (a year) can hold a large share of the
+rows.  :func:`flag_first_n` finds the m-th row by successive histograms: per
+group and value of the first order key it counts rows (a partial aggregate),
+a running count over those distinct values shows which value holds the m-th
+row, and only rows sharing that value go on to the next key.  Rows before the
+threshold are selected and rows after it are not; only rows tied on every
+order key at the threshold are numbered, and those are copies of one tuple.
 """
 
 from __future__ import annotations
@@ -18,9 +21,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from natalis.operators.ranking import Order
+from natalis.session import checkpoint_dir
+
 _WIDE = "decimal(38,0)"
 
 
+def _before(o: Order, key: Column, threshold: Column) -> Column:
+    """``key`` sorts strictly before ``threshold`` under order ``o``."""
+    if o.descending:
+        return (key.isNull() & threshold.isNotNull()) | (key > threshold)
+    return (key.isNotNull() & threshold.isNull()) | (key < threshold)
+
+
+def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFrame, out: str) -> DataFrame:
+    """Add boolean ``out``: true for the first ``_need`` rows of each group in ``order``.
+
+    ``need`` has one row per group with column ``_need``.  Rows tied on the
+    whole order tuple are taken in an unspecified order.
+    """
+    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_total"))
+    current = need.select(group, "_need")
+    thresholds = []
+    pending = rows
+    for i, o in enumerate(order):
+        hist = pending.groupBy(group, o.column).agg(F.count(F.lit(1)).alias("_cnt"))
+        w = Window.partitionBy(group).orderBy(o.sort_column()).rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+        # One row per group at most: the value holding the m-th row.
+        thr = (hist.join(F.broadcast(current), group, "inner")
+               .where((F.col("_before") < F.col("_need")) & (F.col("_need") <= F.col("_before") + F.col("_cnt")))
+               .select(group, F.col(o.column).alias(f"_t{i}"), (F.col("_need") - F.col("_before")).alias("_need")))
+        thresholds.append(thr.select(group, f"_t{i}"))
+        current = thr.select(group, "_need")
+        pending = (pending.join(F.broadcast(thr.select(group, f"_t{i}")), group, "inner")
+                   .where(F.col(o.column).eqNullSafe(F.col(f"_t{i}"))).drop(f"_t{i}"))
+
+    # One row per group: its need, its size and the threshold tuple.
+    plan = need.select(group, F.col("_need").alias("_need0")).join(totals, group, "left")
+    for thr in thresholds:
+        plan = plan.join(thr, group, "left")
+    plan = plan.join(current.select(group, F.col("_need").alias("_need_tie")), group, "left")
+
+    keyed = rows.join(F.broadcast(plan), group, "left")
+    tied = F.lit(True)
+    decided = F.lit(False)
+    for i, o in reversed(list(enumerate(order))):
+        key, t = F.col(o.column), F.col(f"_t{i}")
+        decided = _before(o, key, t) | (key.eqNullSafe(t) & decided)
+        tied = tied & key.eqNullSafe(t)
+    no_threshold = F.col("_t0").isNull() & F.col("_need_tie").isNull()
+    at_tie = F.coalesce(~no_threshold & tied, F.lit(False))
+    everything = F.coalesce(F.col("_need0") >= F.col("_total"), F.lit(False))
+
+    plain = keyed.where(~at_tie).withColumn(
+        out, F.when(no_threshold, everything).otherwise(F.coalesce(decided, F.lit(False))))
+    tie_w = Window.partitionBy(group, *[o.column for o in order]).orderBy(F.lit(1))
+    ties = keyed.where(at_tie).withColumn(out, F.row_number().over(tie_w) <= F.col("_need_tie"))
+    drop = ["_need0", "_total", "_need_tie", *[f"_t{i}" for i in range(len(order))]]
+    return plain.unionByName(ties).drop(*drop)
+
+
 def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column, eligible: Column,
                        tie_break: list[str], out: str) -> DataFrame:
     """Add ``out``: ``value`` rescaled so eligible groups sum exactly to ``target``.
@@ -41,25 +102,15 @@ def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column
             .withColumn("_base", F.when(F.col("_active"), F.call_function("div", scaled, F.col("_s").cast(_WIDE))))
             .withColumn("_rem", F.when(F.col("_active"), (scaled % F.col("_s").cast(_WIDE)).cast("bigint"))))
 
-    act = rows.where(F.col("_active"))
-    short = act.groupBy(group).agg((F.first("_t").cast("bigint") - F.sum("_base").cast("bigint")).alias("_short"))
-    hist = act.groupBy(group, "_rem").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(group).orderBy(F.col("_rem").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    threshold = (hist.join(F.broadcast(short), group, "inner")
-                 .where((F.col("_before") < F.col("_short")) & (F.col("_short") <= F.col("_before") + F.col("_cnt")))
-                 .select(group, F.col("_rem").alias("_rstar"), (F.col("_short") - F.col("_before")).alias("_need")))
-    rows = rows.join(F.broadcast(threshold), group, "left")
-
-    at_threshold = F.col("_active") & (F.col("_rem") == F.col("_rstar"))
-    tie = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_last() for c in tie_break])
-    ties = rows.where(at_threshold).withColumn("_k", F.row_number().over(tie))
-    others = rows.where(~F.coalesce(at_threshold, F.lit(False))).withColumn("_k", F.lit(None).cast("int"))
-    rows = ties.unionByName(others)
-
-    bonus = (F.when(F.col("_rem") > F.col("_rstar"), 1)
-             .when((F.col("_rem") == F.col("_rstar")) & (F.col("_k") <= F.col("_need")), 1)
-             .otherwise(0))
-    adjusted = F.when(F.col("_active"), F.col("_base").cast("bigint") + bonus).otherwise(n.cast("bigint"))
-    return rows.withColumn(out, adjusted).drop("_t", "_elig", "_s", "_active", "_base", "_rem", "_rstar",
-                                               "_need", "_k")
+    # The selection below reads the active rows once per order key; they are
+    # materialised once (a reliable checkpoint in the shared checkpoint
+    # folder) so the scans and joins above are neither repeated nor replanned.
+    checkpoint_dir(detail.sparkSession)
+    act = rows.where(F.col("_active")).checkpoint()
+    short = act.groupBy(group).agg((F.first("_t").cast("bigint") - F.sum("_base").cast("bigint")).alias("_need"))
+    order = [Order("_rem", True), *[Order(c, False) for c in tie_break]]
+    flagged = flag_first_n(act, group, order, short, "_bonus")
+    adjusted = flagged.withColumn(out, F.col("_base").cast("bigint") + F.col("_bonus").cast("bigint"))
+    kept = rows.where(~F.col("_active")).withColumn(out, n.cast("bigint"))
+    cols = [*detail.columns, out]
+    return adjusted.select(*cols).unionByName(kept.select(*cols))

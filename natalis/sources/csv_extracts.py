@@ -65,6 +65,12 @@ def declare_table(spark: SparkSession, namespace: str, table: str, schema: T.Str
                   partition_by: str | None = None) -> str:
     """Declare a typed Parquet table at ``location``; returns its qualified name."""
     qualified = f"`{namespace}`.`{table}`"
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
+        current = rows[0]["data_type"] if rows else None
+        if current is not None and current.rstrip("/").split(":", 1)[-1] != location.rstrip("/").split(":", 1)[-1]:
+            # The table is external: dropping its definition leaves its files in place.
+            spark.sql(f"DROP TABLE {qualified}")
     cols = _ddl(schema) + (f", `{partition_by}` STRING" if partition_by else "")
     partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet{partitioned} LOCATION '{location}'")
