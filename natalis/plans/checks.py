@@ -182,3 +182,18 @@ def reconcile_known_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = segments.join(agg, "segment", "left")
     return out.select("segment", "total_nat", "total_dpt", (F.col("total_nat") - F.col("total_dpt")).alias("gap"))
+
+
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand totals of both extracts and their gap, one row."""
+    rows = (national(spark, data_dir).select(F.lit("nat").alias("src"), "nombre")
+            .unionByName(regional(spark, data_dir).select(F.lit("dpt").alias("src"), "nombre")))
+    agg = rows.agg(F.sum(F.when(F.col("src") == "nat", F.col("nombre"))).cast("bigint").alias("total_nat"),
+                   F.sum(F.when(F.col("src") == "dpt", F.col("nombre"))).cast("bigint").alias("total_dpt"))
+    return agg.withColumn("gap", F.col("total_nat") - F.col("total_dpt"))
+
+
+def unknown_year_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National births of the suppressed year, one row."""
+    return (national(spark, data_dir).where(is_unknown_year("annais"))
+            .agg(F.sum("nombre").cast("bigint").alias("births")))

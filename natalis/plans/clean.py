@@ -35,6 +35,51 @@ def clean_births(nat: DataFrame) -> DataFrame:
     )
 
 
+# --- the cleaning steps one by one ------------------------------------------------
+#
+# Each step is the previous one followed by one more transform, in the order of
+# the cleaning procedure; clean_births is their composition.
+
+def delete_unknown_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rows without the suppressed year (NULL years kept)."""
+    return national(spark, data_dir).where(not_unknown_year("annais"))
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Then ``annais`` becomes ``annee`` and ``preusuel`` becomes ``prenom``."""
+    return delete_unknown_year(spark, data_dir).withColumnsRenamed({"annais": "annee", "preusuel": "prenom"})
+
+
+def recode_sex_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Then the sex codes become labels, as substrings."""
+    return rename_columns(spark, data_dir).withColumn("sexe", recode_sex("sexe"))
+
+
+def recode_rare_bucket_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Then the rare-names bucket is renamed."""
+    return recode_sex_step(spark, data_dir).withColumn("prenom", recode_rare_bucket("prenom"))
+
+
+def retype_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Then the year becomes an integer; a non-integer year fails the job."""
+    return recode_rare_bucket_step(spark, data_dir).withColumn("annee", year_as_int("annee"))
+
+
+def label_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Then the decade label is added: the cleaned table."""
+    return retype_year(spark, data_dir).withColumn("decade", decade_label(F.col("annee")))
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table as one lazy projection over a filter (no write)."""
+    return clean_rows(spark, data_dir)
+
+
+def check_no_unknown_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_rows, n_violations`` of the cleaned rows: no row may keep the year 'XXXX'."""
+    return count_unknown_year(clean_rows(spark, data_dir))
+
+
 def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
     """Cleaned national rows computed from the stored extract (lazy).
 

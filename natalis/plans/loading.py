@@ -1,18 +1,25 @@
-"""Loading the raw extracts from comma-separated files into stored tables.
+"""Loading the raw extracts into stored tables.
 
 The national extract is one file (or folder of files) with a header line; the
 regional one arrives in parts of which only the first starts with a header.
 Both are bound by position to their declared schemas and validated value by
-value as they are written.
+value as they are written.  The catalog jobs store the extracts in a fresh
+database, as the first steps of the analysis do.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from natalis.plans.clean import clean_rows
 from natalis.session import table_path
-from natalis.sources.csv_extracts import load_parts, load_table
-from natalis.sources.tables import NATIONAL_SCHEMA, REGIONAL_SCHEMA
+from natalis.sources.csv_extracts import create_namespace as create_database
+from natalis.sources.csv_extracts import declare_table, load_parts, load_table
+from natalis.sources.tables import CLEAN_SCHEMA, NATIONAL_SCHEMA, REGIONAL_SCHEMA, national, regional
 
 NAMESPACE = "prenoms"
 
@@ -30,3 +37,75 @@ def load_regional_extract(spark: SparkSession, part_paths: list[str], namespace:
     location = location or table_path(spark, f"{namespace}.db/regional_raw")
     parts = [(p, i == 0) for i, p in enumerate(part_paths)]
     return load_parts(spark, parts, REGIONAL_SCHEMA, namespace, "regional_raw", location)
+
+
+# --- stored tables of the extracts ------------------------------------------------
+
+def _fresh_namespace(spark: SparkSession) -> tuple[str, str]:
+    """A database name not used before, and its folder."""
+    name = f"{NAMESPACE}_{uuid.uuid4().hex[:10]}"
+    root = table_path(spark, f"{name}.db")
+    create_database(spark, name, root)
+    return name, root
+
+
+def _store(spark: SparkSession, df: DataFrame, namespace: str, root: str, table: str,
+           schema: T.StructType) -> str:
+    """Declare a typed table and write ``df`` into it by position."""
+    qualified = declare_table(spark, namespace, table, schema, f"{root}/{table}")
+    df.write.mode("overwrite").insertInto(qualified)
+    spark.sql(f"REFRESH TABLE {qualified}")
+    return qualified
+
+
+def create_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a fresh database, make it current, store the national extract, return it.
+
+    The session's current database is restored afterwards.
+    """
+    previous = spark.catalog.currentDatabase()
+    name, root = _fresh_namespace(spark)
+    spark.catalog.setCurrentDatabase(name)
+    try:
+        qualified = _store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return spark.table(qualified)
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and column of the stored national table."""
+    name, root = _fresh_namespace(spark)
+    return spark.table(_store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA))
+
+
+def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the national extract, then append it by position to a second declared table."""
+    name, root = _fresh_namespace(spark)
+    source = _store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
+    target = declare_table(spark, name, "national_copy", NATIONAL_SCHEMA, f"{root}/national_copy")
+    spark.table(source).write.insertInto(target)
+    spark.sql(f"REFRESH TABLE {target}")
+    return spark.table(target)
+
+
+def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the national, regional and cleaned tables, fill them and list their columns.
+
+    Output: ``table_name, ordinal, column_name, data_type, n_rows``.
+    """
+    name, root = _fresh_namespace(spark)
+    tables = [("national_raw", national(spark, data_dir), NATIONAL_SCHEMA),
+              ("regional_raw", regional(spark, data_dir), REGIONAL_SCHEMA),
+              ("clean_births", clean_rows(spark, data_dir), CLEAN_SCHEMA)]
+    out = None
+    for table, df, schema in tables:
+        stored = spark.table(_store(spark, df, name, root, table, schema))
+        # One row per declared column: the schema's size, not the data's.
+        columns = spark.createDataFrame(
+            [(table, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.schema.fields)],
+            "table_name string, ordinal int, column_name string, data_type string")
+        size = stored.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(table))
+        described = columns.join(F.broadcast(size), "table_name")
+        out = described if out is None else out.unionByName(described)
+    return out
