@@ -40,9 +40,13 @@ def _accent_folding_table() -> tuple[str, str]:
 _FOLD_SRC, _FOLD_DST = _accent_folding_table()
 
 
+# Every white-space character of the Basic Multilingual Plane, by Unicode's rule.
+_WHITE_SPACE = "".join(chr(cp) for cp in range(0x10000) if chr(cp).isspace())
+
+
 def trim_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def strip_accents(c: str | Column) -> Column:

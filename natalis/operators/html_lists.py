@@ -15,8 +15,14 @@ from natalis.functions.text import decode_entities, trim_space
 
 
 def list_block(html: Column, list_class: str) -> Column:
-    """Body of the first ``<ul class="list_class" ...>``, up to ``</ul>`` or the end of a cut page."""
-    return F.regexp_extract(html, rf'(?s)<ul class="{list_class}"[^>]*>(.*?)(?:</ul>|$)', 1)
+    """Text after ``<ul class="list_class"`` up to the next ``</ul>`` or the end of a cut page.
+
+    Plain substring search, no regular expression: pages can be large.  A
+    page without the list gives NULL.
+    """
+    opening = f'<ul class="{list_class}"'
+    after = F.substring_index(html, opening, -1)
+    return F.when(html.contains(opening), F.substring_index(after, "</ul>", 1))
 
 
 def list_attribute(html: Column, list_class: str, attribute: str) -> Column:
@@ -38,5 +44,10 @@ def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,
                              list_attribute(F.col(html), list_class, attribute).alias("category"),
                              anchor_items(list_block(F.col(html), list_class)).alias("_items"))
     items = with_list.select(*keep, "category", F.explode("_items").alias("_raw"))
-    named = items.select(*keep, "category", trim_space(decode_entities(F.col("_raw"))).alias("name"))
-    return named.where(F.col("name") != "")
+    # Only texts with a character reference go through the Python decoder; a
+    # Python stage evaluates its input rows in full, so the two kinds of text
+    # take separate branches.
+    has_ref = F.col("_raw").contains("&")
+    plain = items.where(~has_ref).select(*keep, "category", trim_space(F.col("_raw")).alias("name"))
+    coded = items.where(has_ref).select(*keep, "category", trim_space(decode_entities(F.col("_raw"))).alias("name"))
+    return plain.unionByName(coded).where(F.col("name") != "")
