@@ -30,8 +30,12 @@ def list_attribute(html: Column, list_class: str, attribute: str) -> Column:
 
 
 def anchor_items(block: Column) -> Column:
-    """Texts of anchors inside list items; an anchor without its closing tag (cut page) is not an item."""
-    return F.regexp_extract_all(block, F.lit(r"<li>\s*<a\b[^>]*>([^<]*)</a>"), 1)
+    """Texts of the anchors of complete list items.
+
+    An item counts only up to its closing ``</li>``: on a page cut short, the
+    last, unfinished item is not returned, even when its anchor closed.
+    """
+    return F.regexp_extract_all(block, F.lit(r"<li>\s*<a\b[^>]*>([^<]*)</a>(?:(?!<li>)[\s\S])*?</li>"), 1)
 
 
 def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,

@@ -11,7 +11,7 @@ from natalis.plans import scraping
 from natalis.sources.tables import list_pages
 from tests.conftest import data_dir
 
-ITEM = re.compile(r"<li>\s*<a\b[^>]*>([^<]*)</a>")
+ITEM = re.compile(r"<li>\s*<a\b[^>]*>([^<]*)</a>((?:(?!<li>).)*?)</li>", re.S)
 LIST = re.compile(r'<ul class="prenoms"([^>]*)>')
 
 
@@ -34,7 +34,7 @@ def brute_force_lists(rows):
         body = page[m.end():]
         end = body.find("</ul>")
         body = body if end < 0 else body[:end]
-        for raw in ITEM.findall(body):
+        for raw, _ in ITEM.findall(body):
             name = htmllib.unescape(raw).strip()
             if name:
                 out.add((url, r["page_id"], cat.group(1) if cat else "", name))
@@ -87,7 +87,7 @@ def test_cut_item_is_not_returned(spark):
     import datetime as dt
     t0 = dt.datetime(2022, 1, 1)
     body = ('<html><ul class="prenoms" data-origine="greek"><li><a href="/1">&Eacute;lia</a> <span class="g">f</span></li>\n'
-            '<li><a href="/2">  Theo </a></li>\n<li><a href="/3">Nik')
+            '<li><a href="/2">  Theo </a></li>\n<li><a href="/4">Ana</a> <span class="g">f</sp')
     pages = spark.createDataFrame([(1, "s", "u", t0, t0, 200, body)],
                                   "page_id bigint, site string, url string, fetched_at timestamp, "
                                   "stored_at timestamp, http_status int, html string")
