@@ -47,22 +47,22 @@ def build_session(master: str = "local[*]", app_name: str = "natalis",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only if it is unset.
+    """Return the folder used for reliable checkpoints, setting one only if none is set.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
     is.  A session without one (a test or a laptop run) gets a fresh folder
     under the system temporary directory.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = os.path.join(os.environ.get("TMPDIR", "/tmp"),
-                               f"natalis-checkpoints-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = os.path.join(os.environ.get("TMPDIR", "/tmp"),
+                                  f"natalis-checkpoints-{uuid.uuid4().hex[:12]}")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def output_dir(spark: SparkSession) -> str:

@@ -149,3 +149,18 @@ def test_allocation_meets_targets_and_stays_close(spark):
         s = sum(r.n for r in part)
         assert sum(r.adj for r in part) == 1000 + g
         assert all(abs(r.adj - r.n * (1000 + g) / s) < 1 for r in part)
+
+
+def test_allocation_is_the_same_when_ties_are_split_by_every_key(spark):
+    # Many rows share a value, so the threshold remainder is tied across
+    # departments and names; a tie limit of 0 forces every histogram level.
+    rows = [(g, f"d{i % 7}", f"n{i % 5}", "1" if i % 2 else "2", 1 + (i % 3), 500 + 17 * g)
+            for g in range(4) for i in range(120)]
+    df = spark.createDataFrame(rows, "g int, dpt string, name string, sexe string, n int, t bigint")
+    ties = ["dpt", "name", "sexe"]
+    fast = allocate_to_totals(df, "g", "n", F.col("t"), F.lit(True), ties, "adj")
+    split = allocate_to_totals(df, "g", "n", F.col("t"), F.lit(True), ties, "adj", tie_limit=0)
+    key = ["g", "dpt", "name", "sexe", "n", "adj"]
+    assert sorted(tuple(r) for r in fast.select(*key).collect()) == sorted(tuple(r) for r in split.select(*key).collect())
+    for g in range(4):
+        assert split.where(F.col("g") == g).agg(F.sum("adj")).first()[0] == 500 + 17 * g
