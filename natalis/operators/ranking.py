@@ -83,36 +83,51 @@ def _bucket_columns(order: list[Order]) -> list[Column]:
     ]
 
 
-def dense_rank_all(df: DataFrame, order: list[Order], out: str = "rnk") -> DataFrame:
-    """Add a dense rank over all rows of ``df`` by ``order`` (numeric keys).
-
-    Equal order tuples share a rank and ranks have no gaps.  Distributed as
-    described in the module docstring.
+def dense_rank_all(df: DataFrame, order: list[Order], out: str = "rnk",
+                   partition: list[str] | None = None) -> DataFrame:
+    """Add a dense rank of the rows of ``df`` by ``order`` (numeric keys).
+
+    Equal order tuples share a rank and ranks have no gaps.  With
+    ``partition`` the rank restarts for each value of those keys (NULL is a
+    value of its own), like ``DENSE_RANK() OVER (PARTITION BY ...)``, yet a
+    partition value holding most rows is still spread over its buckets.
+    Distributed as described in the module docstring.
     """
+    part = list(partition or [])
     keys = [o.column for o in order]
-    tuples = df.select(*keys).distinct()
-    bucketed = tuples.select(*keys, *_bucket_columns(order))
-    bucket_keys = [c for c in bucketed.columns if c.startswith("_b")]
+    tuples = df.select(*part, *keys).distinct()
+    bucketed = tuples.select(*part, *keys, *_bucket_columns(order))
+    bucket_keys = [*part, *[c for c in bucketed.columns if c.startswith("_b")]]
 
     local = bucketed.withColumn(
         "_local",
         F.dense_rank().over(Window.partitionBy(*bucket_keys).orderBy(*[o.sort_column() for o in order])),
     )
     sizes = bucketed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
+    steps = [c for c in bucket_keys if c not in part]
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.partitionBy(*part).orderBy(*steps)
+                             .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).drop("_n")
-    renamed = [f"_k{i}" for i in range(len(keys))]
+    # Without a partition the offsets hold one row per bucket, a domain of a
+    # few thousand steps whatever the data, so they are broadcast.  With one
+    # they grow with the partition domain and adaptive execution decides.
+    if not part:
+        offsets = F.broadcast(offsets)
+    off_cols = {c: f"_o{i}" for i, c in enumerate(bucket_keys)}
+    offsets = offsets.select(*[F.col(c).alias(a) for c, a in off_cols.items()], "_offset")
+    on_bucket = [F.col(c).eqNullSafe(F.col(a)) for c, a in off_cols.items()]
+    renamed = [f"_k{i}" for i in range(len(part) + len(keys))]
     ranked = (
-        local.join(F.broadcast(offsets), bucket_keys, "inner")
-        .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+        local.join(offsets, on_bucket, "inner")
+        .select(*[F.col(k).alias(r) for k, r in zip([*part, *keys], renamed)],
                 (F.col("_local") + F.col("_offset")).cast("bigint").alias(out))
     )
-    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip([*part, *keys], renamed)]
     joined = df.join(ranked, cond, "inner")
     return joined.select(*df.columns, out)
 

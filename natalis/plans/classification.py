@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.functions.recode import RARE_BUCKET
+from natalis.functions.recode import RARE_BUCKET, decade_label
 from natalis.functions.text import category_label, name_key
 from natalis.operators import lookup
 from natalis.operators.ranking import desc, top_k_per_group
 from natalis.operators.stats import ratio, share_of_total
 from natalis.plans.clean import clean_rows
+from natalis.plans.regional import known_regional
 from natalis.session import table_path
 from natalis.sources.tables import name_sheet
 
@@ -101,3 +102,20 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("prenom")).alias("variants"),
         F.sum("b").cast("bigint").alias("births"))
     return agg.where(F.size("variants") >= 2)
+
+
+def name_origin_trend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births and share of births per department, decade and origin category.
+
+    The regional form of the evolution chart: known regional rows are summed
+    per department, year and name before the sheet is attached, so the join
+    sees one row per name and place rather than one per sex as well.  Names
+    the sheet lacks, the rare bucket among them, count as 'unclassified', so
+    the shares of a department and decade cover all its births.
+    """
+    per_name = (known_regional(spark, data_dir).groupBy("dpt", "annais", "preusuel").agg(F.sum("nombre").alias("b"))
+                .withColumn("decade", decade_label(F.col("annais").cast("int"))))
+    classified = lookup.attach(per_name, name_key("preusuel"), build_name_lookup(spark, data_dir))
+    per = (classified.groupBy("dpt", "decade", "category")
+           .agg(F.sum("b").cast("bigint").alias("births")))
+    return share_of_total(per, ["dpt", "decade"], "births").select("dpt", "decade", "category", "births", "share")

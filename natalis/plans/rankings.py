@@ -184,3 +184,20 @@ def rank_names_by_longevity_boys(spark: SparkSession, data_dir: str) -> DataFram
 
 def rank_names_by_longevity_girls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_names(clean_rows(spark, data_dir), _not_rare() & _sex_filter(GIRL), by_sex=True, longevity=True)
+
+
+def rank_names_per_decade(clean: DataFrame, where: Column) -> DataFrame:
+    """Names dense-ranked by births, then years given, within each decade."""
+    groups = _births_and_years(clean.where(where), ["decade", "prenom"])
+    ranked = dense_rank_all(groups, [desc("births"), desc("n_years")], "rnk", partition=["decade"])
+    return ranked.select("decade", "rnk", "prenom", "births", "n_years")
+
+
+def rank_names_by_births_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name (rare bucket excluded) ranked by births within its decade.
+
+    The decade counterpart of the overall name ranking.  A decade holds a
+    large share of all names, so the rank is distributed within each decade
+    rather than computed in one window task per decade.
+    """
+    return rank_names_per_decade(clean_rows(spark, data_dir), _not_rare())

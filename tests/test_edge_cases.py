@@ -1,6 +1,7 @@
 """Small hand-built tables for the semantic corner cases of the jobs."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from natalis.functions.recode import decade_label, recode_sex
@@ -89,6 +90,19 @@ def test_distributed_rank_with_ascending_and_negative_keys(spark):
     assert direct == spread
 
 
+def test_distributed_rank_within_partitions_equals_partitioned_window(spark):
+    # One partition value holds most rows and one partition value is NULL.
+    def part(i):
+        return None if i % 17 == 0 else ("big" if i % 3 else f"p{i % 4}")
+    rows = [(f"n{i}", part(i), (i * 7919) % 301 if i % 11 else None, (i * 31) % 5) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, g string, a bigint, b bigint")
+    order = [desc("a"), asc("b")]
+    w = Window.partitionBy("g").orderBy(*[o.sort_column() for o in order])
+    direct = {r.k: r.rnk for r in df.withColumn("rnk", F.dense_rank().over(w)).collect()}
+    spread = {r.k: r.rnk for r in dense_rank_all(df, order, partition=["g"]).collect()}
+    assert direct == spread
+
+
 def test_rare_bucket_takes_a_rank_before_it_is_dropped(spark):
     df = spark.createDataFrame([(2000, "RARE", 100), (2000, "A", 50), (2000, "B", 50), (2000, "C", 40)],
                                "annee int, prenom string, nombre int")
