@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 def _col(c: str | Column) -> Column:
@@ -91,16 +91,19 @@ def percent_text(p: Column) -> Column:
     )
 
 
-@pandas_udf(StringType())
-def _unescape_entities(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+@pandas_udf(ArrayType(StringType()))
+def _unescape_arrays(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else [html.unescape(x) if isinstance(x, str) else x for x in v])
 
 
-def decode_entities(c: str | Column) -> Column:
-    """Decode HTML character references (&Eacute;, &#233;, &#xE9;).
+def decode_entities_in(texts: Column) -> Column:
+    """Array of texts with HTML character references decoded (&Eacute;, &#233;, &#xE9;).
 
-    Only values that contain '&' go through the vectorised Python helper; the
-    others keep the plain JVM path.
+    Only the texts that contain '&' go to the vectorised Python helper, and
+    an array without any is not sent at all; the others stay on the JVM.
+    The result holds the plain texts first, then the decoded ones.
     """
-    col = _col(c)
-    return F.when(col.contains("&"), _unescape_entities(col)).otherwise(col)
+    coded = F.filter(texts, lambda t: t.contains("&"))
+    plain = F.filter(texts, lambda t: ~t.contains("&"))
+    decoded = _unescape_arrays(F.when(F.size(coded) > 0, coded))
+    return F.concat(plain, F.coalesce(decoded, F.array().cast(ArrayType(StringType()))))

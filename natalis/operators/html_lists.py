@@ -2,7 +2,7 @@
 
 The pages are generated listings with regular markup (one ``<ul>`` per list,
 one anchor per item), which regular expressions read reliably; everything is
-a built-in JVM expression except decoding HTML entities, which only touches
+a built-in JVM expression except decoding HTML entities, which only decodes
 the few item texts that contain '&'.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.functions.text import decode_entities, trim_space
+from natalis.functions.text import decode_entities_in, trim_space
 
 
 def list_block(html: Column, list_class: str) -> Column:
@@ -47,11 +47,11 @@ def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,
     with_list = pages.select(*keep,
                              list_attribute(F.col(html), list_class, attribute).alias("category"),
                              anchor_items(list_block(F.col(html), list_class)).alias("_items"))
-    items = with_list.select(*keep, "category", F.explode("_items").alias("_raw"))
-    # Only texts with a character reference go through the Python decoder; a
-    # Python stage evaluates its input rows in full, so the two kinds of text
-    # take separate branches.
-    has_ref = F.col("_raw").contains("&")
-    plain = items.where(~has_ref).select(*keep, "category", trim_space(F.col("_raw")).alias("name"))
-    coded = items.where(has_ref).select(*keep, "category", trim_space(decode_entities(F.col("_raw"))).alias("name"))
-    return plain.unionByName(coded).where(F.col("name") != "")
+    # Decoding, trimming and dropping empty names happen inside each page's
+    # array, so no row filter refers to the Python helper (the optimizer
+    # would copy it into the filter and run it twice).  explode_outer, since
+    # an inner explode makes the optimizer repeat the array expression in a
+    # filter on its size; a page without items gives one NULL row.
+    names = F.filter(F.transform(decode_entities_in(F.col("_items")), trim_space), lambda t: t != "")
+    items = with_list.select(*keep, "category", F.explode_outer(names).alias("name"))
+    return items.where(F.col("name").isNotNull())

@@ -94,3 +94,18 @@ def test_cut_item_is_not_returned(spark):
     got = sorted(r.name for r in scraping.name_lists(pages).collect())
     assert got == ["Theo", "Élia"]
     assert scraping.name_lists(pages).where(F.col("category") != "greek").count() == 0
+
+
+def test_references_decode_and_blank_items_drop(spark):
+    import datetime as dt
+    t0 = dt.datetime(2022, 1, 1)
+    # Made-up pages: one list with odd items, and one page without a list.
+    body = ('<html><ul class="prenoms" data-origine="latin">'
+            '<li><a href="/1">&#32;&nbsp;</a></li><li><a href="/2"></a></li>'
+            '<li><a href="/3">Ma&#235;l</a></li><li><a href="/4">Lo&#xEF;c</a></li>'
+            '<li><a href="/5">Zoé</a></li><li><a href="/6">R&amp;B</a></li></ul></html>')
+    pages = spark.createDataFrame([(1, "s", "u1", t0, t0, 200, body), (2, "s", "u2", t0, t0, 200, "<html></html>")],
+                                  "page_id bigint, site string, url string, fetched_at timestamp, "
+                                  "stored_at timestamp, http_status int, html string")
+    got = sorted((r.url, r.category, r.name) for r in scraping.name_lists(pages).collect())
+    assert got == [("u1", "latin", n) for n in sorted(["Loïc", "Maël", "R&B", "Zoé"])]
