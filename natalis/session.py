@@ -50,8 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder used for reliable checkpoints, setting one only if none is set.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  A session without one (a test or a laptop run) gets a fresh folder
-    under the system temporary directory.
+    is.  A session without one gets a fresh folder under :func:`output_dir`
+    (the warehouse unless configured), which is shared storage wherever the
+    warehouse is, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,8 +60,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = os.path.join(os.environ.get("TMPDIR", "/tmp"),
-                                  f"natalis-checkpoints-{uuid.uuid4().hex[:12]}")
+        configured = f"{output_dir(spark)}/_checkpoints/{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
