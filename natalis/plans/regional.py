@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 # unknown year, and so the first year that is rebalanced.
 REBALANCE_FROM_YEAR = 1969
 RAKE_ITERATIONS = 10
+TOP_K_PER_DEPARTMENT_DECADE = 10
 
 
 def known_regional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,24 @@ def top_name_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_per_group(per, ["dpt"], [desc("births")], 1).select("dpt", "preusuel", "births")
 
 
+def top_names_per_department_decade(spark: SparkSession, data_dir: str,
+                                    k: int = TOP_K_PER_DEPARTMENT_DECADE) -> DataFrame:
+    """The ``k`` most given names of each department and decade, ties kept.
+
+    The regional counterpart of the national top names per decade, over known
+    regional rows with the rare bucket left out.  The rank filter runs as a
+    group limit before the shuffle, so each task forwards at most the top
+    ``k`` births of each department and decade it holds.
+    """
+    rows = (known_regional(spark, data_dir)
+            .where(F.col("preusuel").isNotNull() & (F.col("preusuel") != F.lit(RARE_BUCKET_RAW)))
+            .withColumn("decade", decade_label(F.col("annais").cast("int"))))
+    per = (rows.groupBy("dpt", "decade", "preusuel").agg(F.sum("nombre").cast("bigint").alias("births"))
+           .where(F.col("births").isNotNull()))
+    top = top_k_per_group(per, ["dpt", "decade"], [desc("births")], k)
+    return top.select("dpt", "decade", "preusuel", "births", "rnk")
+
+
 def department_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names and births per department and decade."""
     rows = known_regional(spark, data_dir).withColumn("decade", decade_label(F.col("annais").cast("int")))
