@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from natalis.llm import chat_format, host_rules, token_counts
+from natalis.llm import chat_format, host_rules, mixing, simhash, token_counts
 from natalis.sources.tables import read_table
 
 
@@ -62,3 +62,15 @@ def chat_digests(turns: DataFrame, template: chat_format.ChatTemplate = chat_for
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.mapInArrow(digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
                                         "loss_sha256 string, formatted_chars long")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of the corpus takes of each document, with sources weighed 5, 2, 1."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.selectExpr("doc_id", "mix_size AS size", "mix_source_size AS source_size", "mix_target AS target",
+                            "mix_copies * mix_size AS taken")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return simhash.find_near_duplicates(read_table(spark, data_dir, "documents"))
