@@ -14,8 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from natalis.llm import chat_format, host_rules, mixing, simhash, token_counts
+from natalis.llm import chat_format, host_rules, mixing, repeats, simhash, token_counts
 from natalis.sources.tables import read_table
 
 
@@ -74,3 +75,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document keeps when sequences of 13 words stay only where they came first."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
