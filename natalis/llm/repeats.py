@@ -28,7 +28,7 @@ from natalis.session import checkpoint_dir
 
 # Suffixes of a subtree, and words a task reads before it sends them on.
 SUBTREE_SUFFIXES = 2_000_000
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 # A word with more than this share of all words does not end a prefix.
 FREQUENT_SHARE = 1 / 2000
 NO_ID = np.iinfo(np.int64).max  # documents without an id come last
@@ -98,17 +98,15 @@ def _first_places(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return first
 
 
-def split_suffixes(docs: list[tuple[int, bytes]], hasher: WordHashes, frequent: np.ndarray, length: int,
-                   subtrees: int) -> Iterator[tuple]:
-    """Rows of :data:`_SUFFIXES` for a block of documents.
+def split_suffixes(docs: list[tuple[int, np.ndarray]], frequent: np.ndarray, length: int, subtrees: int) -> Iterator[tuple]:
+    """Rows of :data:`_SUFFIXES` for a block of documents, given as ids and word hashes.
 
     Subtree -1 - k holds places already known to repeat an earlier document of
     the block; they need no labels.
     """
-    docs = sorted(docs)
-    words = [text.split() for _, text in docs]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.concatenate([hasher.of(w) for w in words]) if docs else np.zeros(0, np.uint64)
+    docs = sorted(docs, key=lambda doc: doc[0])
+    sizes = np.array([len(words) for _, words in docs], np.int64)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(words for _, words in docs)])
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(docs)), sizes)
     at = np.arange(max(0, len(hashes) - length + 1))
@@ -197,16 +195,16 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
         kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
 
         def sent(block):
-            rows = list(split_suffixes(block, hasher, frequent, length, subtrees))
+            rows = list(split_suffixes(block, frequent, length, subtrees))
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names=schema)
 
         block, size = [], 0
         for batch in batches:
-            for doc in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                block.append(doc)
-                size += len(doc[1])
-                if size > 6 * BLOCK_WORDS:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
+                block.append((doc_id, hasher.of(text.split())))
+                size += len(block[-1][1])
+                if size > BLOCK_WORDS:
                     yield sent(block)
                     block, size = [], 0
         yield sent(block)

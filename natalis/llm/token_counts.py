@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.words import sections
+
 # The split pattern of byte-level vocabularies, as their publishers state it.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
@@ -168,8 +170,6 @@ class TextCounter(dict):
         self.piece_counts: dict[str, int] = {}
         special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        # Spaces next to other white space do not separate sections.
-        self.ragged = re.compile(r"\s |\s$| \s|^\s")
 
     def __missing__(self, section: str) -> int:
         count = 0
@@ -186,15 +186,10 @@ class TextCounter(dict):
 
         A chunk without a sure boundary is all open: its count is None.
         """
-        if self.ragged.search(chunk):
-            cuts = [m.start() for m in re.finditer(r"(?<=\S) (?=\S)", chunk)]
-            sections = [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
-        else:
-            first, *rest = chunk.split(" ")
-            sections = [first, *(" " + word for word in rest)]
-        if len(sections) == 1:
+        parts = sections(chunk)
+        if len(parts) == 1:
             return chunk, None, ""
-        return sections[0], sum(map(self.__getitem__, sections[1:-1])), sections[-1]
+        return parts[0], sum(map(self.__getitem__, parts[1:-1])), parts[-1]
 
     def compose(self, left: tuple, right: tuple) -> tuple:
         """The map of two adjacent chunks from the maps of each."""

@@ -7,6 +7,8 @@ A word is a run of characters other than space and the control characters
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,7 +17,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Entries after which a per-worker cache of pure function values starts anew.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 250_000
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -40,3 +42,20 @@ def mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     """Hash of a sequence extended by one element (order matters)."""
     mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + more
     return mixed ^ (mixed >> np.uint64(29))
+
+
+# Spaces next to other white space do not separate sections.
+_RAGGED = re.compile(r"\s |\s$| \s|^\s")
+
+
+def sections(text: str) -> list[str]:
+    """A text cut before every single space between visible characters.
+
+    Byte-level vocabularies always begin a new piece there, so the sections'
+    tokens are the text's tokens.
+    """
+    if _RAGGED.search(text):
+        cuts = [m.start() for m in re.finditer(r"(?<=\S) (?=\S)", text)]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    first, *rest = text.split(" ")
+    return [first, *(" " + word for word in rest)]
