@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm import chat_format, host_rules, mixing, repeats, simhash, token_counts, toxicity
+from natalis.llm import chat_format, host_rules, mixing, packing, repeats, simhash, token_counts, toxicity
 from natalis.sources.tables import read_table
 
 
@@ -84,10 +84,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def _toxicity_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_examples(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``text, label`` of the labelled documents to learn from; a third of the ids is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())
+    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learnt from the two thirds of the labels that are not held out."""
+    """Toxicity of every document, learnt from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", F.size("spans").alias("n_spans"))
+    return toxicity.score_toxicity(docs, toxicity_examples(spark, docs, data_dir)).select(
+        "doc_id", _toxicity_held_out().alias("held_out"), "score", "predicted", F.size("spans").alias("n_spans"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path())

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PREFIXES = (4, 5, 6)
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -199,14 +200,15 @@ def labelled_sample(labelled: DataFrame, max_rows: int) -> tuple[list[str], np.n
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_rows: int = 12_000, threshold: float = 0.7) -> DataFrame:
-    """``doc_id, score, predicted, spans`` of every document.
+    """Every document with ``score, predicted, spans`` beside its given columns.
 
     ``labelled`` has ``text`` and ``label`` (1: toxic); at most ``max_rows`` of
     its rows are learnt from.  The score is a probability; ``spans`` holds the
     offending character offsets.  Whole texts are read; null and empty texts
     get the score of a text without toxic tokens.  Repeated rows are scored
-    each; other columns are ignored.
+    each; given columns of the added names are replaced.
     """
+    docs = docs.drop("score", "predicted", "spans")
     field = docs.sparkSession.sparkContext.broadcast(fit_field(*labelled_sample(labelled, max_rows)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +217,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_rows: int = 12_000,
             tagged = tag(field.value, texts)
             figures = np.array([summary(c) for c in tagged]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-figures @ field.value.score))),
+                [*batch.columns, pa.array(1 / (1 + np.exp(-figures @ field.value.score))),
                  pa.array([toxic_spans(t, c) for t, c in zip(texts, tagged)],
                           pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=["doc_id", "score", "spans"])
+                names=[*batch.schema.names, "score", "spans"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, score double, spans array<struct<start: int, end: int>>")
+    span = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+    scored = docs.mapInArrow(score, T.StructType([
+        *docs.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("spans", span)]))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
