@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm import chat_format, host_rules, mixing, packing, repeats, simhash, token_counts, toxicity
+from natalis.llm import (
+    chat_format, host_rules, language_model, mixing, packing, repeats, simhash, token_counts, toxicity, vector_links,
+)
 from natalis.sources.tables import read_table
 
 
@@ -104,3 +106,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path())
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every vector."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_texts(docs, F.crc32(docs.doc_id.cast("string")) % 7 == 2, vocabulary_path())

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from natalis.llm.words import WordHashes, mix, utf8
+from natalis.llm.words import WordHashes, mix, pack_numbers, unpack_numbers, utf8
 from natalis.session import checkpoint_dir
 
 # Suffixes of a subtree, and words a task reads before it sends them on.
@@ -36,16 +36,6 @@ NO_ID = np.iinfo(np.int64).max  # documents without an id come last
 _SUFFIXES = "subtree int, n long, labels binary, ids binary, counts binary, starts binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal significance side by side, which compresses sorted or small numbers well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
-
-
 def _runs(*columns: np.ndarray) -> np.ndarray:
     """Where a new combination of values begins."""
     if not len(columns[0]):
@@ -84,8 +74,8 @@ def _send(subtrees: np.ndarray, labels: np.ndarray, ids: np.ndarray, starts: np.
     bounds = [*_runs(subtrees), len(subtrees)]
     for a, b in zip(bounds, bounds[1:]):
         first = _runs(ids[a:b])
-        yield (int(subtrees[a]), b - a, labels[a:b].tobytes(), _pack(ids[a:b][first]),
-               _pack(np.diff([*first, b - a]).astype(np.uint32)), _pack(starts[a:b].astype(np.uint32)))
+        yield (int(subtrees[a]), b - a, labels[a:b].tobytes(), pack_numbers(ids[a:b][first]),
+               pack_numbers(np.diff([*first, b - a]).astype(np.uint32)), pack_numbers(starts[a:b].astype(np.uint32)))
 
 
 def _first_places(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -127,7 +117,7 @@ def split_suffixes(docs: list[tuple[int, np.ndarray]], frequent: np.ndarray, len
 def find_repeats(table: pa.Table) -> pa.Table:
     """Places in one subtree that repeat a document with a smaller id: ``doc_id, starts``."""
     columns = {name: table.column(name).to_pylist() for name in ("labels", "ids", "counts", "starts")}
-    joined = lambda name, kind: np.concatenate([_unpack(b, kind) for b in columns[name]])
+    joined = lambda name, kind: np.concatenate([unpack_numbers(b, kind) for b in columns[name]])
     ids = np.repeat(joined("ids", np.int64), joined("counts", np.uint32))
     starts = joined("starts", np.uint32)
     if table.column("subtree")[0].as_py() >= 0:
@@ -138,7 +128,7 @@ def find_repeats(table: pa.Table) -> pa.Table:
     ids, starts = ids[order], starts[order]
     bounds = [*_runs(ids), len(ids)]
     return pa.table({"repeat_id": pa.array(ids[bounds[:-1]], pa.int64()),
-                     "starts": pa.array([_pack(starts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())})
+                     "starts": pa.array([pack_numbers(starts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
 
 def drop_words(words: list[bytes], starts: list[bytes], length: int) -> list[bytes]:
@@ -147,7 +137,7 @@ def drop_words(words: list[bytes], starts: list[bytes], length: int) -> list[byt
         return words
     depth = np.zeros(len(words) + length + 1, np.int32)
     for packed in starts:
-        at = _unpack(packed, np.uint32)
+        at = unpack_numbers(packed, np.uint32)
         at = at[at < len(words)]
         np.add.at(depth, at, 1)
         np.add.at(depth, at + length, -1)

@@ -44,6 +44,16 @@ def mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Bytes of equal significance side by side, which compresses sorted or small numbers well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 # Spaces next to other white space do not separate sections.
 _RAGGED = re.compile(r"\s |\s$| \s|^\s")
 
