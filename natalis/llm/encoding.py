@@ -54,7 +54,7 @@ class TextEncoder(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         given, letters = json.loads(vocabulary), byte_letters()
-        special = {t["content"]: t["id"] for t in given.get("added_tokens", [])}
+        self.special = special = {t["content"]: t["id"] for t in given.get("added_tokens", [])}
         # Pieces merge in the order of their ids.
         ranks = {bytes(letters[c] for c in token): i for token, i in given["model"]["vocab"].items()
                  if token not in special}
@@ -67,8 +67,12 @@ class TextEncoder(dict):
         return Tokenizer.from_str(self.vocabulary)
 
     def encode_part(self, text: str) -> bytes:
-        ids = (self.encoding.encode(text, allowed_special="all") if len(text) < LONG_PART
-               else self.patient.encode(text, add_special_tokens=False).ids)
+        if len(text) >= LONG_PART:
+            ids = self.patient.encode(text, add_special_tokens=False).ids
+        elif any(special in text for special in self.special):
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
         return array("I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:

@@ -84,7 +84,7 @@ def model_input(slots: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...
     return *columns, at
 
 
-def subword_scores(model: Attention, slots: np.ndarray, lengths: np.ndarray, chunk: int = 1 << 13) -> np.ndarray:
+def subword_scores(model: Attention, slots: np.ndarray, lengths: np.ndarray, chunk: int = 1 << 15) -> np.ndarray:
     """Log probability of every token of texts that lie end to end."""
     before, depth, following, at = model_input(slots, lengths)
     scores = np.empty(len(before), np.float32)
@@ -158,8 +158,11 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, share: float
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    sample = texts.where("NOT held_out AND text IS NOT NULL").select(
+    rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = size // PART_BYTES + 1
+    # Twice as many as needed are drawn by their ids, so that few texts are sorted.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < 2 * SAMPLE_DOCS
+    sample = texts.where("NOT held_out AND text IS NOT NULL").where(drawn).select(
         F.xxhash64("doc_id").alias("at"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = file.read()
