@@ -10,20 +10,20 @@ two figures per document, its score.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PREFIXES = (4, 5, 6)
 LETTERS = re.compile(r"[^\W\d_]+")
+SHORT = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,2}(?![^\W\d_])")  # too short to mark a text as toxic
 SPAN = 50  # tokens of a training sequence
 
 
@@ -34,17 +34,22 @@ def token_features(word: str) -> list[str]:
     return [letters, *(letters[:n] + "~" for n in PREFIXES if len(letters) > n)]
 
 
+def feature_keys(word: str) -> list[int]:
+    """Hashes that stand for the features of a token."""
+    return [xxhash.xxh64_intdigest(feature) for feature in token_features(word)]
+
+
 @dataclass
 class Field:
     """Weights of a two-state chain: per feature, for being toxic, for each change of state, and of the score."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     bias: float
     moves: np.ndarray
     score: np.ndarray
 
     def emission(self, word: str) -> float:
-        return self.bias + sum(self.weights.get(f, 0.0) for f in token_features(word))
+        return self.bias + sum(self.weights.get(key, 0.0) for key in feature_keys(word))
 
 
 def marginals(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,64 +78,75 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) ->
     return odds / (1 + odds) * inside, pairs
 
 
-def mark_features(texts: list[list[list[str]]], toxic: np.ndarray) -> set[str]:
+def number_features(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Word numbers of every text, feature numbers of every word, and the key of every feature.
+
+    Feature 0 stands for none, and so does each feature of the last word, which
+    occurs in no text.
+    """
+    words: dict[str, int] = {}
+    docs = [np.fromiter((words.setdefault(w, len(words)) for w in text.split()), np.int32) for text in texts]
+    keys = np.zeros((len(words) + 1, 1 + len(PREFIXES)), np.uint64)
+    for row, word in enumerate(words):
+        known = feature_keys(word)
+        keys[row, :len(known)] = known
+    distinct, features = np.unique(keys, return_inverse=True)
+    return docs, features.reshape(keys.shape).astype(np.int32), distinct
+
+
+def mark_features(docs: list[np.ndarray], features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features found in toxic documents beyond chance (log-likelihood ratio) and hardly in others."""
-    seen, bad = Counter(), Counter()
-    for features, label in zip(texts, toxic):
-        distinct = {f for token in features for f in token if len(f) > 2}
-        seen.update(distinct)
-        if label:
-            bad.update(distinct)
-    rate, marked = toxic.mean(), set()
-    for feature, hits in bad.items():
-        share = hits / seen[feature]
-        if share > max(0.8, rate):
-            gain = hits * math.log(share / rate)
-            if share < 1:
-                gain += (seen[feature] - hits) * math.log((1 - share) / (1 - rate))
-            if 2 * gain > 24:  # one in a million by chance
-                marked.add(feature)
+    seen, hits = np.zeros((2, int(features.max()) + 1))
+    for doc, label in zip(docs, toxic):
+        present = np.unique(features[doc])
+        seen[present] += 1
+        hits[present] += label
+    rate = toxic.mean()
+    misses, share = seen - hits, hits / np.maximum(seen, 1)
+    gain = hits * np.log(np.maximum(share, rate) / rate) + misses * np.log(np.maximum(1 - share, 1e-9) / (1 - rate))
+    marked = (share > max(0.8, rate)) & (2 * gain > 24)  # one in a million by chance
+    marked[0] = False
     return marked
 
 
+def training_spans(docs: list[np.ndarray], features: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words, labels and lengths of every span with a marked token, and of one more span per document."""
+    marks, none = marked[features].any(axis=1), len(features) - 1
+    spans, lengths = [], []
+    for doc in docs:
+        padded = np.pad(doc, (0, -len(doc) % SPAN), constant_values=none).reshape(-1, SPAN)
+        chosen = marks[padded].any(axis=1)
+        chosen[len(doc) // (2 * SPAN):len(doc) // (2 * SPAN) + 1] = True
+        spans.append(padded[chosen])
+        lengths.append(np.minimum(SPAN, len(doc) - SPAN * np.flatnonzero(chosen)))
+    words = np.concatenate(spans)
+    return words, marks[words].astype(float), np.concatenate(lengths)
+
+
 def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 60, decay: float = 1e-4) -> Field:
     """Train on labelled documents; without both labels the field finds nothing toxic."""
-    known: dict[str, list[str]] = {}
-    for text in texts:
-        for word in text.split():
-            if word not in known:
-                known[word] = token_features(word)
-    docs = [[known[w] for w in text.split()] for text in texts]
+    docs, features, keys = number_features(texts)
     moves, score = np.zeros((2, 2)), np.array([-3.0, 0.0, 0.0])
-    marked = mark_features(docs, toxic) if len(toxic) and 0 < toxic.mean() < 1 else set()
-    if not marked:
+    marked = mark_features(docs, features, toxic) if len(toxic) and 0 < toxic.mean() < 1 else np.zeros(1, bool)
+    short = [xxhash.xxh64_intdigest(letters) for letters in {w for t in texts for w in SHORT.findall(t.lower())} | {""}]
+    marked[np.isin(keys, np.array(short, np.uint64))[:len(marked)]] = False
+    if not marked.any():
         return Field({}, -10.0, moves, score)
-    spans = []
-    for doc in docs:
-        labels = [any(f in marked for f in token) for token in doc]
-        for at in range(0, len(doc), SPAN):
-            # Every span with a toxic token, and one clean span per document.
-            if any(labels[at:at + SPAN]) or at == len(doc) // (2 * SPAN) * SPAN:
-                spans.append((doc[at:at + SPAN], labels[at:at + SPAN]))
-    index = {f: i + 1 for i, f in enumerate(dict.fromkeys(f for doc, _ in spans for token in doc for f in token))}
-    features = np.zeros((len(spans), SPAN, 1 + len(PREFIXES)), np.int32)
-    labels, lengths = np.zeros((len(spans), SPAN)), np.array([len(doc) for doc, _ in spans])
-    for row, (doc, marks) in enumerate(spans):
-        labels[row, :len(doc)] = marks
-        for column, token in enumerate(doc):
-            features[row, column, :len(token)] = [index[f] for f in token]
+    words, labels, lengths = training_spans(docs, features, marked)
+    used, columns = np.unique(np.append(0, features[words]), return_inverse=True)
+    columns = columns[1:].reshape(*words.shape, -1)
     inside = np.arange(SPAN) < lengths[:, None]
     states = labels.astype(int)
     seen = np.array([[((states[:, :-1] == a) & (states[:, 1:] == b) & inside[:, 1:]).sum() for b in (0, 1)]
                      for a in (0, 1)])
-    weights, bias = np.zeros(len(index) + 1), -3.0
+    weights, bias = np.zeros(len(used)), -3.0
     sums = [np.full_like(weights, 1e-8), 1e-8, np.full((2, 2), 1e-8)]
     for _ in range(steps):  # gradient ascent with a step size per weight
         weights[0] = 0
-        chances, pairs = marginals(bias + weights[features].sum(axis=2), lengths, moves)
+        chances, pairs = marginals(bias + weights[columns].sum(axis=2), lengths, moves)
         missing = (labels - chances) * inside
-        slope = np.bincount(features.ravel(), np.repeat(missing.ravel(), features.shape[2]), len(weights))
-        for k, (target, g) in enumerate(((weights, slope - decay * len(spans) * weights), (None, missing.sum()),
+        slope = np.bincount(columns.ravel(), np.repeat(missing.ravel(), columns.shape[2]), len(weights))
+        for k, (target, g) in enumerate(((weights, slope - decay * len(words) * weights), (None, missing.sum()),
                                          (moves, seen - pairs))):
             sums[k] = sums[k] + g * g
             step = 0.5 * g / np.sqrt(sums[k])
@@ -138,8 +154,13 @@ def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 60, decay: float
                 bias += step
             else:
                 target += step
-    field = Field({f: float(weights[i]) for f, i in index.items() if abs(weights[i]) > 1e-3}, float(bias), moves, score)
-    figures = np.array([summary(c) for c in tag(field, texts)])
+    weights[0] = 0
+    known = np.abs(weights) > 1e-3
+    field = Field(dict(zip(keys[used[known]].tolist(), weights[known].tolist())), float(bias), moves, score)
+    every = np.zeros(len(keys))
+    every[used] = weights * known
+    emissions = bias + every[features].sum(axis=1)
+    figures = np.array([summary(c) for c in tag_emissions([emissions[doc] for doc in docs], moves)])
     for _ in range(300):  # logistic regression of the label on the two figures
         slope = figures.T @ (toxic - 1 / (1 + np.exp(-figures @ field.score)))
         curve = (figures.T * np.exp(-np.abs(figures @ field.score)).clip(1e-4, 0.25)) @ figures + 0.1 * np.eye(3)
@@ -152,7 +173,7 @@ def summary(chances: np.ndarray) -> tuple[float, float, float]:
     return (1.0, min(3.0, float(chances.sum())), float(chances.max())) if len(chances) else (1.0, 0.0, 0.0)
 
 
-def tag(field: Field, texts: list[str], cells: int = 400_000) -> list[np.ndarray]:
+def tag(field: Field, texts: list[str]) -> list[np.ndarray]:
     """Probability of being toxic for each token of each whole text."""
     cache: dict[str, float] = {}
     emissions = []
@@ -162,8 +183,13 @@ def tag(field: Field, texts: list[str], cells: int = 400_000) -> list[np.ndarray
             if word not in cache:
                 cache[word] = field.emission(word)
         emissions.append(np.fromiter(map(cache.__getitem__, words), float, len(words)))
-    result: list[np.ndarray] = [np.zeros(0)] * len(texts)
-    order = sorted((i for i in range(len(texts)) if len(emissions[i])), key=lambda i: len(emissions[i]))
+    return tag_emissions(emissions, field.moves)
+
+
+def tag_emissions(emissions: list[np.ndarray], moves: np.ndarray, cells: int = 400_000) -> list[np.ndarray]:
+    """The marginals of sequences of any length, given what speaks for each token being toxic."""
+    result: list[np.ndarray] = [np.zeros(0)] * len(emissions)
+    order = sorted((i for i in range(len(emissions)) if len(emissions[i])), key=lambda i: len(emissions[i]))
     while order:
         # Texts of similar length share a padded block of bounded size.
         width = len(emissions[order[-1]])
@@ -172,7 +198,7 @@ def tag(field: Field, texts: list[str], cells: int = 400_000) -> list[np.ndarray
         for row, i in enumerate(group):
             padded[row, :len(emissions[i])] = emissions[i]
         lengths = np.array([len(emissions[i]) for i in group])
-        chances, _ = marginals(padded, lengths, field.moves)
+        chances, _ = marginals(padded, lengths, moves)
         for row, i in enumerate(group):
             result[i] = chances[row, :lengths[row]]
     return result
