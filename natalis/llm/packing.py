@@ -114,7 +114,7 @@ def evolve(lengths: np.ndarray, elites: list[np.ndarray], capacity: int, seed: i
     found = [(rate(bins), bins) for bins in elites or [np.array(best_fit(lengths.tolist(), [], capacity), np.int64)]]
     if min(f[0] for f, _ in found) > least:
         while len(found) < POPULATION:
-            order = np.argsort(-lengths * rng.uniform(0.8, 1, len(lengths)), kind="stable")
+            order = np.argsort(-lengths * rng.uniform(0.5, 1, len(lengths)), kind="stable")
             bins = np.empty(len(lengths), np.int64)
             bins[order] = best_fit(lengths[order].tolist(), [], capacity)
             found.append((rate(bins), bins))

@@ -11,7 +11,7 @@ two figures per document, its score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 PREFIXES = (4, 5, 6)
 LETTERS = re.compile(r"[^\W\d_]+")
-SHORT = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,2}(?![^\W\d_])")  # too short to mark a text as toxic
 SPAN = 50  # tokens of a training sequence
 
 
@@ -78,20 +77,27 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) ->
     return odds / (1 + odds) * inside, pairs
 
 
-def number_features(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Word numbers of every text, feature numbers of every word, and the key of every feature.
+def number_features(texts: Iterable[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of every text, feature numbers of every word, and the key of every feature and whether it can mark.
 
     Feature 0 stands for none, and so does each feature of the last word, which
-    occurs in no text.
+    occurs in no text.  Words of one or two letters are too short to mark a text
+    as toxic.
     """
     words: dict[str, int] = {}
     docs = [np.fromiter((words.setdefault(w, len(words)) for w in text.split()), np.int32) for text in texts]
     keys = np.zeros((len(words) + 1, 1 + len(PREFIXES)), np.uint64)
+    long = np.ones(keys.shape, bool)
     for row, word in enumerate(words):
         known = feature_keys(word)
         keys[row, :len(known)] = known
+        long[row, 0] = len(token_features(word)[0]) > 2
+    words.clear()
     distinct, features = np.unique(keys, return_inverse=True)
-    return docs, features.reshape(keys.shape).astype(np.int32), distinct
+    features = features.reshape(keys.shape).astype(np.int32)
+    can_mark = np.ones(len(distinct), bool)
+    can_mark[features[~long]] = can_mark[0] = False
+    return docs, features, distinct, can_mark
 
 
 def mark_features(docs: list[np.ndarray], features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -104,9 +110,7 @@ def mark_features(docs: list[np.ndarray], features: np.ndarray, toxic: np.ndarra
     rate = toxic.mean()
     misses, share = seen - hits, hits / np.maximum(seen, 1)
     gain = hits * np.log(np.maximum(share, rate) / rate) + misses * np.log(np.maximum(1 - share, 1e-9) / (1 - rate))
-    marked = (share > max(0.8, rate)) & (2 * gain > 24)  # one in a million by chance
-    marked[0] = False
-    return marked
+    return (share > max(0.8, rate)) & (2 * gain > 24)  # one in a million by chance
 
 
 def training_spans(docs: list[np.ndarray], features: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -123,13 +127,11 @@ def training_spans(docs: list[np.ndarray], features: np.ndarray, marked: np.ndar
     return words, marks[words].astype(float), np.concatenate(lengths)
 
 
-def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 60, decay: float = 1e-4) -> Field:
+def fit_field(texts: Iterable[str], toxic: np.ndarray, steps: int = 60, decay: float = 1e-4) -> Field:
     """Train on labelled documents; without both labels the field finds nothing toxic."""
-    docs, features, keys = number_features(texts)
+    docs, features, keys, can_mark = number_features(texts)
     moves, score = np.zeros((2, 2)), np.array([-3.0, 0.0, 0.0])
-    marked = mark_features(docs, features, toxic) if len(toxic) and 0 < toxic.mean() < 1 else np.zeros(1, bool)
-    short = [xxhash.xxh64_intdigest(letters) for letters in {w for t in texts for w in SHORT.findall(t.lower())} | {""}]
-    marked[np.isin(keys, np.array(short, np.uint64))[:len(marked)]] = False
+    marked = can_mark & (len(toxic) > 0 and 0 < toxic.mean() < 1 and mark_features(docs, features, toxic))
     if not marked.any():
         return Field({}, -10.0, moves, score)
     words, labels, lengths = training_spans(docs, features, marked)
@@ -160,7 +162,8 @@ def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 60, decay: float
     every = np.zeros(len(keys))
     every[used] = weights * known
     emissions = bias + every[features].sum(axis=1)
-    figures = np.array([summary(c) for c in tag_emissions([emissions[doc] for doc in docs], moves)])
+    figures = np.array([summary(c) for at in range(0, len(docs), 500)
+                        for c in tag_emissions([emissions[doc] for doc in docs[at:at + 500]], moves)])
     for _ in range(300):  # logistic regression of the label on the two figures
         slope = figures.T @ (toxic - 1 / (1 + np.exp(-figures @ field.score)))
         curve = (figures.T * np.exp(-np.abs(figures @ field.score)).clip(1e-4, 0.25)) @ figures + 0.1 * np.eye(3)
@@ -169,8 +172,13 @@ def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 60, decay: float
 
 
 def summary(chances: np.ndarray) -> tuple[float, float, float]:
-    """Constant, expected toxic tokens (at most 3 count) and the surest one."""
-    return (1.0, min(3.0, float(chances.sum())), float(chances.max())) if len(chances) else (1.0, 0.0, 0.0)
+    """Constant, expected toxic tokens (at most 3 count) and the surest one.
+
+    Unlikely tokens are left out, or the sum over a very long clean text would
+    pass for a toxic token.
+    """
+    likely = chances[chances > 0.2]
+    return (1.0, min(3.0, float(likely.sum())), float(chances.max())) if len(chances) else (1.0, 0.0, 0.0)
 
 
 def tag(field: Field, texts: list[str]) -> list[np.ndarray]:
@@ -218,11 +226,11 @@ def toxic_spans(text: str, chances: np.ndarray, limit: float = 0.5) -> list[dict
     return spans
 
 
-def labelled_sample(labelled: DataFrame, max_rows: int) -> tuple[list[str], np.ndarray]:
+def labelled_sample(labelled: DataFrame, max_rows: int) -> tuple[Iterable[str], np.ndarray]:
     """Texts and labels of at most ``max_rows`` labelled documents, chosen by a hash of the text."""
     rows = (labelled.where("label IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "label")
             .orderBy(F.xxhash64("text", "label")).limit(max_rows).toArrow())
-    return rows.column("text").to_pylist(), rows.column("label").to_numpy().astype(float)
+    return (text.as_py() for text in rows.column("text")), rows.column("label").to_numpy().astype(float)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_rows: int = 12_000, threshold: float = 0.7) -> DataFrame:
