@@ -11,7 +11,7 @@ group in one task, since one group (a year) can hold a large share of the
 rows.  :func:`flag_first_n` finds the m-th row by successive histograms: per
 group and value of the first order key it counts rows (a partial aggregate),
 a running count over those distinct values shows which value holds the m-th
-row, and only rows sharing that value go on to the next key, until the rows
+row, and only rows sharing that value go on to the next key, until the
 still tied are few enough to be numbered in one task per group.  Rows before
 the threshold are selected and rows after it are not.
 """
@@ -34,27 +34,17 @@ def _before(o: Order, key: Column, threshold: Column) -> Column:
     return (key.isNotNull() & threshold.isNull()) | (key < threshold)
 
 
-# Largest number of rows tied at a threshold that are numbered in one task.
-# Beyond it the next order key is used to split the tie further.
-TIE_LIMIT = 1_000_000
-
-
-def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFrame, out: str,
-                 tie_limit: int = TIE_LIMIT) -> DataFrame:
+def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFrame, out: str) -> DataFrame:
     """Add boolean ``out``: true for the first ``_need`` rows of each group in ``order``.
 
     ``need`` has one row per group with column ``_need``.  Each level counts
-    rows per value of one order key among the rows still tied, and stops as
-    soon as the rows tied at every group's threshold number at most
-    ``tie_limit`` (one small job reads that count); those rows are then
-    numbered by the remaining keys.  Rows tied on the whole order tuple are
-    taken in an unspecified order.
+    rows per value of one order key among the rows still tied.  Rows equal in
+    the whole order tuple are taken in an unspecified order.
     """
     totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_total"))
     current = need.select(group, "_need")
     thresholds = []
     pending = rows
-    used = 0
     for i, o in enumerate(order):
         hist = pending.groupBy(group, o.column).agg(F.count(F.lit(1)).alias("_cnt"))
         w = Window.partitionBy(group).orderBy(o.sort_column()).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,14 +52,9 @@ def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFram
         # One row per group at most: the value holding the m-th row.
         thr = (hist.join(F.broadcast(current), group, "inner")
                .where((F.col("_before") < F.col("_need")) & (F.col("_need") <= F.col("_before") + F.col("_cnt")))
-               .select(group, F.col(o.column).alias(f"_t{i}"), (F.col("_need") - F.col("_before")).alias("_need"),
-                       F.col("_cnt").alias("_tie")))
+               .select(group, F.col(o.column).alias(f"_t{i}"), (F.col("_need") - F.col("_before")).alias("_need")))
         thresholds.append(thr.select(group, f"_t{i}"))
         current = thr.select(group, "_need")
-        used = i + 1
-        largest = thr.agg(F.max("_tie")).first()[0] or 0
-        if largest <= tie_limit or used == len(order):
-            break
         pending = (pending.join(F.broadcast(thr.select(group, f"_t{i}")), group, "inner")
                    .where(F.col(o.column).eqNullSafe(F.col(f"_t{i}"))).drop(f"_t{i}"))
 
@@ -80,10 +65,9 @@ def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFram
     plan = plan.join(current.select(group, F.col("_need").alias("_need_tie")), group, "left")
 
     keyed = rows.join(F.broadcast(plan), group, "left")
-    fixed = order[:used]
     tied = F.lit(True)
     decided = F.lit(False)
-    for i, o in reversed(list(enumerate(fixed))):
+    for i, o in reversed(list(enumerate(order))):
         key, t = F.col(o.column), F.col(f"_t{i}")
         decided = _before(o, key, t) | (key.eqNullSafe(t) & decided)
         tied = tied & key.eqNullSafe(t)
@@ -93,17 +77,15 @@ def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFram
 
     plain = keyed.where(~at_tie).withColumn(
         out, F.when(no_threshold, everything).otherwise(F.coalesce(decided, F.lit(False))))
-    rest = order[used:]
-    tie_order = [o.sort_column() for o in rest] or [F.lit(1)]
-    # At most tie_limit rows per group reach this window (checked above).
-    tie_w = Window.partitionBy(group).orderBy(*tie_order)
+    # Copies of one row per group reach this window.
+    tie_w = Window.partitionBy(group).orderBy(F.lit(1))
     ties = keyed.where(at_tie).withColumn(out, F.row_number().over(tie_w) <= F.col("_need_tie"))
-    drop = ["_need0", "_total", "_need_tie", *[f"_t{i}" for i in range(used)]]
+    drop = ["_need0", "_total", "_need_tie", *[f"_t{i}" for i in range(len(order))]]
     return plain.unionByName(ties).drop(*drop)
 
 
 def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column, eligible: Column,
-                       tie_break: list[str], out: str, tie_limit: int = TIE_LIMIT) -> DataFrame:
+                       tie_break: list[str], out: str) -> DataFrame:
     """Add ``out``: ``value`` rescaled so eligible groups sum exactly to ``target``.
 
     ``target`` is a column of ``detail`` holding the group's target (joined
@@ -129,7 +111,7 @@ def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column
     act = rows.where(F.col("_active")).checkpoint()
     short = act.groupBy(group).agg((F.first("_t").cast("bigint") - F.sum("_base").cast("bigint")).alias("_need"))
     order = [Order("_rem", True), *[Order(c, False) for c in tie_break]]
-    flagged = flag_first_n(act, group, order, short, "_bonus", tie_limit=tie_limit)
+    flagged = flag_first_n(act, group, order, short, "_bonus")
     adjusted = flagged.withColumn(out, F.col("_base").cast("bigint") + F.col("_bonus").cast("bigint"))
     kept = rows.where(~F.col("_active")).withColumn(out, n.cast("bigint"))
     cols = [*detail.columns, out]

@@ -14,34 +14,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+STEPS = 3  # between two measurements, each of which stores the cells
 
 def rake(cells: DataFrame, row_keys: list[str], col_keys: list[str], value: str,
-         row_target: str, col_targets: DataFrame, col_target: str, iterations: int = 10,
-         checkpoint_every: int = 3, out: str = "raked") -> DataFrame:
+         row_target: str, col_targets: DataFrame, col_target: str, tolerance: float = 1e-3,
+         out: str = "raked") -> DataFrame:
     """Return ``cells`` with ``out`` raked to both margins.
 
     ``cells`` holds the seed ``value`` and, per row, its ``row_target``.
     ``col_targets`` has ``col_keys`` and ``col_target``.  Cells with a zero
     seed stay zero; rows or columns whose current sum is zero are left as
-    they are.
+    they are.  Rows meet their targets exactly.  Iteration ends when every
+    column is within ``tolerance`` of its target, relatively, or when three
+    more steps hardly bring the columns nearer, as with margins that exclude
+    each other.
     """
     col_t = F.broadcast(col_targets.select(*col_keys, col_target))
     current = (cells.repartition(*row_keys)
                .withColumn(out, F.col(value).cast("double"))
                .join(col_t, col_keys, "left"))
     row_w = Window.partitionBy(*row_keys)
-    for i in range(iterations):
-        col_sums = current.groupBy(*col_keys).agg(F.sum(out).alias("_cs"))
-        current = (current.join(F.broadcast(col_sums), col_keys, "left")
-                   .withColumn(out, F.when((F.col("_cs") > 0) & F.col(col_target).isNotNull(),
-                                           F.col(out) * F.col(col_target) / F.col("_cs"))
-                               .otherwise(F.col(out)))
-                   .drop("_cs"))
-        # The row step comes last, so rows meet their targets exactly.
-        row_sum = F.sum(out).over(row_w)
-        current = current.withColumn(
-            out, F.when((row_sum > 0) & F.col(row_target).isNotNull(),
-                        F.col(out) * F.col(row_target) / row_sum).otherwise(F.col(out)))
-        if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
-            current = current.checkpoint()
-    return current.drop(col_target)
+    before = float("inf")
+    while True:
+        for _ in range(STEPS):
+            col_sums = current.groupBy(*col_keys).agg(F.sum(out).alias("_cs"))
+            current = (current.join(F.broadcast(col_sums), col_keys, "left")
+                       .withColumn(out, F.when((F.col("_cs") > 0) & F.col(col_target).isNotNull(),
+                                               F.col(out) * F.col(col_target) / F.col("_cs"))
+                                   .otherwise(F.col(out)))
+                       .drop("_cs"))
+            # The row step comes last, so rows meet their targets exactly.
+            row_sum = F.sum(out).over(row_w)
+            current = current.withColumn(
+                out, F.when((row_sum > 0) & F.col(row_target).isNotNull(),
+                            F.col(out) * F.col(row_target) / row_sum).otherwise(F.col(out)))
+        current = current.checkpoint()
+        error = column_error(current, col_keys, out, col_target)
+        if error <= tolerance or error > 0.9 * before:
+            return current.drop(col_target)
+        before = error
+
+
+def column_error(cells: DataFrame, col_keys: list[str], value: str, target: str) -> float:
+    """Largest relative distance of a column's sum from its target."""
+    sums = cells.where(F.col(target) > 0).groupBy(*col_keys).agg(F.sum(value).alias("_cs"), F.first(target).alias("_ct"))
+    return sums.agg(F.max(F.abs(F.col("_cs") / F.col("_ct") - 1))).first()[0] or 0.0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions.recode import (
@@ -23,8 +23,18 @@ from natalis.sources.tables import CLEAN_SCHEMA, national
 log = logging.getLogger(__name__)
 
 
-def clean_births(nat: DataFrame) -> DataFrame:
-    """National extract rows → ``sexe, prenom, annee, nombre, decade``."""
+def raw_year() -> Column:
+    """The year as extracted: the cleaned one is an integer and cannot show 'XXXX'."""
+    return F.col("annais").alias("raw_year")
+
+
+def year_check() -> tuple[Column, Column]:
+    """``n_rows`` and ``n_violations``, the rows whose year still reads 'XXXX'."""
+    return F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("raw_year") == UNKNOWN_YEAR).alias("n_violations")
+
+
+def clean_births(nat: DataFrame, *more: Column) -> DataFrame:
+    """National extract rows → ``sexe, prenom, annee, nombre, decade``, and ``more`` columns of the extract."""
     year = year_as_int("annais")
     return nat.where(not_unknown_year("annais")).select(
         recode_sex("sexe").alias("sexe"),
@@ -32,6 +42,7 @@ def clean_births(nat: DataFrame) -> DataFrame:
         year.alias("annee"),
         F.col("nombre"),
         decade_label(year).alias("decade"),
+        *more,
     )
 
 
@@ -77,7 +88,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_no_unknown_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_rows, n_violations`` of the cleaned rows: no row may keep the year 'XXXX'."""
-    return count_unknown_year(clean_rows(spark, data_dir))
+    return clean_births(national(spark, data_dir), raw_year()).agg(*year_check())
 
 
 def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
@@ -98,14 +109,6 @@ def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None
     return clean_births(nat)
 
 
-def count_unknown_year(clean: DataFrame) -> DataFrame:
-    """One row ``n_rows, n_violations``: rows whose year still reads 'XXXX'."""
-    return clean.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("annee").cast("string") == F.lit(UNKNOWN_YEAR)).alias("n_violations"),
-    )
-
-
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table partitioned by year, verify it and return it read back.
 
@@ -119,12 +122,10 @@ def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = table_path(spark, "clean_births")
     observed = Observation("clean_check")
-    rows = clean_rows(spark, data_dir).observe(
-        observed,
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("annee").cast("string") == F.lit(UNKNOWN_YEAR)).alias("n_violations"),
-    )
-    rows.hint("rebalance", "annee").write.mode("overwrite").partitionBy("annee").parquet(path)
+    rows = clean_births(national(spark, data_dir), raw_year()).observe(observed, *year_check()).drop("raw_year")
+    # Static: years that the new extract lacks go, too.
+    (rows.hint("rebalance", "annee").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("annee").parquet(path))
     check = observed.get
     log.info("clean table: %s rows, %s with an unknown year", check["n_rows"], check["n_violations"])
     if check["n_violations"]:

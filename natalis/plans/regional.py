@@ -10,8 +10,10 @@ broadcast; name keys are not, and are always shuffled or partial-aggregated.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalis.functions.recode import RARE_BUCKET_RAW, decade_label, known_department, known_year
@@ -27,7 +29,6 @@ log = logging.getLogger(__name__)
 # First year from which the regional extract moves many small cells to the
 # unknown year, and so the first year that is rebalanced.
 REBALANCE_FROM_YEAR = 1969
-RAKE_ITERATIONS = 10
 TOP_K_PER_DEPARTMENT_DECADE = 10
 
 
@@ -116,16 +117,17 @@ def rebalance_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def rake_regional_to_national(spark: SparkSession, data_dir: str,
-                              iterations: int = RAKE_ITERATIONS) -> DataFrame:
+def rake_regional_to_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rake regional cells to national totals per name, sex and year.
 
     Seed cells are the known regional rows summed per sex, name, year and
     department.  Row targets are the national totals of the same sex, name
     and year (which include the births the regional extract moved to the
-    unknown year, so raking spreads those back).  Column targets keep each
-    department's share of the year's regional births, scaled to the national
-    total of the seeded rows.  Output: the seed ``nombre`` and ``nombre_raked``.
+    unknown year, so raking spreads those back).  A national group without any
+    known regional cell starts from each department's share of the year.
+    Column targets are those shares of the year's national births.  Cells
+    without a national total keep their births.  Output: the known births
+    ``nombre`` (NULL where none are) and ``nombre_raked``.
     """
     checkpoint_dir(spark)
     keys = ["sexe", "preusuel", "annais"]
@@ -133,14 +135,21 @@ def rake_regional_to_national(spark: SparkSession, data_dir: str,
              .agg(F.sum("nombre").cast("bigint").alias("nombre")))
     row_targets = (national(spark, data_dir).where(known_year("annais"))
                    .groupBy(*keys).agg(F.sum("nombre").cast("bigint").alias("row_target")))
-    seeded = cells.join(row_targets, keys, "inner")
-    seeded_rows = seeded.select(*keys, "row_target").distinct()
-    year_target = seeded_rows.groupBy("annais").agg(F.sum("row_target").alias("_yt"))
-    dept = seeded.groupBy("dpt", "annais").agg(F.sum("nombre").alias("_d"))
-    year_seed = dept.groupBy("annais").agg(F.sum("_d").alias("_ys"))
-    col_targets = (dept.join(F.broadcast(year_seed), "annais").join(F.broadcast(year_target), "annais")
-                   .select("dpt", "annais",
-                           F.when(F.col("_ys") > 0, F.col("_d") * F.col("_yt") / F.col("_ys")).alias("col_target")))
-    raked = rake(seeded, keys, ["dpt", "annais"], "nombre", "row_target", col_targets, "col_target",
-                 iterations=iterations, out="nombre_raked")
-    return raked.select("sexe", "preusuel", "annais", "dpt", "nombre", "nombre_raked")
+    shares = (cells.groupBy("annais", "dpt").agg(F.sum("nombre").alias("_d"))
+              .withColumn("_share", F.col("_d") / F.sum("_d").over(Window.partitionBy("annais"))).drop("_d"))
+    year_target = row_targets.groupBy("annais").agg(F.sum("row_target").alias("_yt"))
+    col_targets = shares.join(year_target, "annais").select(
+        "annais", "dpt", (F.col("_share") * F.col("_yt")).alias("col_target"))
+    same = lambda a, b: reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
+    matched = cells.join(row_targets, same(cells, row_targets), "left").select(
+        *(cells[k] for k in keys), "dpt", "nombre", "row_target", F.col("nombre").cast("double").alias("_seed"))
+    # Cells that hold no births have nothing to scale and are left out.
+    seeded = cells.where("nombre > 0").select(*keys).distinct()
+    missing = (row_targets.join(seeded, same(row_targets, seeded), "left_anti").join(F.broadcast(shares), "annais")
+               .select(*keys, "dpt", F.lit(None).cast("bigint").alias("nombre"), "row_target",
+                       (F.col("_share") * F.col("row_target")).alias("_seed")))
+    raked = rake(matched.where("row_target IS NOT NULL AND nombre > 0").unionByName(missing), keys, ["dpt", "annais"], "_seed",
+                 "row_target", col_targets, "col_target", out="nombre_raked")
+    unmatched = matched.where("row_target IS NULL").withColumn("nombre_raked", F.col("nombre").cast("double"))
+    columns = ["sexe", "preusuel", "annais", "dpt", "nombre", "nombre_raked"]
+    return raked.select(*columns).unionByName(unmatched.select(*columns))

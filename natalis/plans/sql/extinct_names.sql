@@ -1,14 +1,9 @@
--- Names given before 1990 and never since.
-WITH clean AS (
-  SELECT replace(replace(sexe, '1', 'garçon'), '2', 'fille') AS sexe,
-         replace(preusuel, '_PRENOMS_RARES', 'PRENOMS_RARES') AS prenom,
-         CAST(NULLIF(annais, 'XXXX') AS INTEGER) AS annee,
-         nombre,
-         CASE WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) BETWEEN 1900 AND 2019
-                THEN 'années ' || CAST(CAST(NULLIF(annais, 'XXXX') AS INTEGER) // 10 * 10 AS VARCHAR)
-              WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) = 2020 THEN 'year 2020' END AS decade
-  FROM nat_births
-  WHERE annais IS DISTINCT FROM 'XXXX'
-), a AS (SELECT DISTINCT prenom FROM clean WHERE annee < 1990),
-b AS (SELECT DISTINCT prenom FROM clean WHERE annee >= 1990)
-SELECT a.prenom FROM a LEFT JOIN b ON b.prenom = a.prenom WHERE b.prenom IS NULL ORDER BY a.prenom NULLS LAST;
+-- Names whose last year lies before 1990; rows without a name need only one such year.
+WITH spans AS (
+  SELECT replace(preusuel, '_PRENOMS_RARES', 'PRENOMS_RARES') AS prenom,
+         min(CAST(NULLIF(annais, 'XXXX') AS INTEGER)) AS first_year, max(CAST(NULLIF(annais, 'XXXX') AS INTEGER)) AS last_year
+  FROM nat_births GROUP BY 1
+)
+SELECT prenom FROM spans
+WHERE CASE WHEN prenom IS NULL THEN first_year ELSE last_year END < 1990
+ORDER BY prenom NULLS LAST;

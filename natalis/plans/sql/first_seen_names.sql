@@ -1,15 +1,6 @@
--- Three-character names first given in 2020.
-WITH clean AS (
-  SELECT replace(replace(sexe, '1', 'garçon'), '2', 'fille') AS sexe,
-         replace(preusuel, '_PRENOMS_RARES', 'PRENOMS_RARES') AS prenom,
-         CAST(NULLIF(annais, 'XXXX') AS INTEGER) AS annee,
-         nombre,
-         CASE WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) BETWEEN 1900 AND 2019
-                THEN 'années ' || CAST(CAST(NULLIF(annais, 'XXXX') AS INTEGER) // 10 * 10 AS VARCHAR)
-              WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) = 2020 THEN 'year 2020' END AS decade
-  FROM nat_births
-  WHERE annais IS DISTINCT FROM 'XXXX'
-), a AS (SELECT DISTINCT prenom FROM clean WHERE annee < 2020),
-b AS (SELECT DISTINCT prenom FROM clean WHERE annee = 2020 AND prenom IS NOT NULL)
-SELECT b.prenom FROM b LEFT JOIN a ON a.prenom = b.prenom
-WHERE a.prenom IS NULL AND length(b.prenom) = 3 ORDER BY b.prenom;
+-- Three-character names whose first year is 2020.
+WITH spans AS (
+  SELECT replace(preusuel, '_PRENOMS_RARES', 'PRENOMS_RARES') AS prenom, min(CAST(NULLIF(annais, 'XXXX') AS INTEGER)) AS first_year
+  FROM nat_births GROUP BY 1
+)
+SELECT prenom FROM spans WHERE first_year = 2020 AND length(prenom) = 3 ORDER BY prenom;

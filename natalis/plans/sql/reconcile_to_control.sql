@@ -1,9 +1,11 @@
 -- Gap to the published yearly births for four years.
-WITH a AS (SELECT annais, CAST(SUM(nombre) AS BIGINT) AS n FROM nat_births
-           WHERE annais IN ('1985', '1995', '2005', '2015') GROUP BY annais)
-SELECT a.annais, CAST(a.n - o.nb_annuel_off AS BIGINT) AS gap,
-       CASE WHEN (o.nb_annuel_off) = 0 OR (o.nb_annuel_off) IS NULL OR (a.n - o.nb_annuel_off) IS NULL THEN NULL
-            WHEN (100 * (a.n - o.nb_annuel_off)) // (o.nb_annuel_off) > 999 THEN ' ###%'
-            WHEN (100 * (a.n - o.nb_annuel_off)) // (o.nb_annuel_off) < -999 THEN '-###%'
-            ELSE lpad(CAST((100 * (a.n - o.nb_annuel_off)) // (o.nb_annuel_off) AS VARCHAR), 4, ' ') || '%' END AS gap_pct_text
-FROM a JOIN official_totals o USING (annais);
+WITH gaps AS (
+  SELECT annais, nb_annuel_off AS published,
+         CAST((SELECT sum(n.nombre) FROM nat_births n WHERE n.annais = o.annais) AS BIGINT) - nb_annuel_off AS gap
+  FROM official_totals o
+  WHERE annais IN ('1985', '1995', '2005', '2015') AND EXISTS (FROM nat_births n WHERE n.annais = o.annais)
+), shares AS (SELECT annais, gap, 100 * gap // NULLIF(published, 0) AS percent FROM gaps)
+SELECT annais, CAST(gap AS BIGINT) AS gap,
+       CASE WHEN percent > 999 THEN ' ###%' WHEN percent < -999 THEN '-###%'
+            ELSE lpad(CAST(percent AS VARCHAR), 4, ' ') || '%' END AS gap_pct_text
+FROM shares;

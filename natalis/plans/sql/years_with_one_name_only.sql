@@ -1,14 +1,6 @@
--- Years with HECTOR and without ZYGMUND.
-WITH clean AS (
-  SELECT replace(replace(sexe, '1', 'garçon'), '2', 'fille') AS sexe,
-         replace(preusuel, '_PRENOMS_RARES', 'PRENOMS_RARES') AS prenom,
-         CAST(NULLIF(annais, 'XXXX') AS INTEGER) AS annee,
-         nombre,
-         CASE WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) BETWEEN 1900 AND 2019
-                THEN 'années ' || CAST(CAST(NULLIF(annais, 'XXXX') AS INTEGER) // 10 * 10 AS VARCHAR)
-              WHEN CAST(NULLIF(annais, 'XXXX') AS INTEGER) = 2020 THEN 'year 2020' END AS decade
-  FROM nat_births
-  WHERE annais IS DISTINCT FROM 'XXXX'
-), a AS (SELECT DISTINCT annee FROM clean WHERE prenom = 'ZYGMUND'),
-b AS (SELECT DISTINCT annee FROM clean WHERE prenom = 'HECTOR')
-SELECT b.annee FROM b LEFT JOIN a ON a.annee = b.annee WHERE a.annee IS NULL AND NOT (b.annee IS NOT NULL AND a.annee IS NOT NULL);
+-- Years with HECTOR and without ZYGMUND; rows without a year count as a year of their own that never matches.
+SELECT CAST(NULLIF(annais, 'XXXX') AS INTEGER) AS annee
+FROM nat_births
+WHERE preusuel = 'HECTOR' OR (preusuel = 'ZYGMUND' AND annais IS NOT NULL)
+GROUP BY annais
+HAVING annais IS DISTINCT FROM 'XXXX' AND min(preusuel) = 'HECTOR' AND (annais IS NULL OR max(preusuel) = 'HECTOR');

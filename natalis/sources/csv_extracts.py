@@ -12,6 +12,7 @@ partially or silently skipped.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +94,20 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType, namespace:
 
 def load_parts(spark: SparkSession, parts: list[tuple[str, bool]], schema: T.StructType, namespace: str,
                table: str, location: str) -> DataFrame:
-    """Append parts (path, has_header) to one declared table, each exactly once.
+    """Load parts (path, has_header) into one declared table, each exactly once.
 
-    Every part is written to its own partition directory, so loading a part
-    again replaces only that part.  A manifest next to the table records the
-    parts already loaded, and a restart skips them; a part whose load stopped
-    before the manifest entry is loaded again and replaces its partial copy.
+    Every list of parts has a folder of its own under ``location``, with a
+    partition per part and a manifest of those loaded.  A restart with the same
+    list skips finished parts and replaces a half-written one; another list
+    makes a new table, which takes the name over.
     """
     create_namespace(spark, namespace, os.path.dirname(location.rstrip("/")))
-    declare_table(spark, namespace, table, schema, location, partition_by=PART_COLUMN)
-    manifest = f"{location.rstrip('/')}_manifest"
+    listed = hashlib.sha256("\n".join(f"{path} {header}" for path, header in parts).encode()).hexdigest()[:16]
+    folder = f"{location.rstrip('/')}/{listed}"
+    # The table is external: dropping its name leaves the files of an earlier list.
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+    qualified = declare_table(spark, namespace, table, schema, folder, partition_by=PART_COLUMN)
+    manifest = f"{folder}_manifest"
     done = set()
     if _exists(spark, manifest):
         # The manifest holds one row per part, so it is small by construction.
@@ -112,13 +117,13 @@ def load_parts(spark: SparkSession, parts: list[tuple[str, bool]], schema: T.Str
         if part_id in done:
             continue
         rows = read_csv(spark, path, schema, header)
-        rows.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{PART_COLUMN}={part_id}")
+        rows.write.mode("overwrite").parquet(f"{folder}/{PART_COLUMN}={part_id}")
         entry = spark.createDataFrame(
             [(part_id, path, datetime.datetime.now(datetime.timezone.utc))],
             f"{PART_COLUMN} string, path string, loaded_at timestamp")
         entry.write.mode("append").parquet(manifest)
-    return spark.read.schema(T.StructType(schema.fields + [T.StructField(PART_COLUMN, T.StringType())])) \
-        .parquet(location).drop(PART_COLUMN)
+    spark.catalog.recoverPartitions(qualified)
+    return spark.table(qualified).drop(PART_COLUMN)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

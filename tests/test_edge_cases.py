@@ -165,16 +165,32 @@ def test_allocation_meets_targets_and_stays_close(spark):
         assert all(abs(r.adj - r.n * (1000 + g) / s) < 1 for r in part)
 
 
-def test_allocation_is_the_same_when_ties_are_split_by_every_key(spark):
-    # Many rows share a value, so the threshold remainder is tied across
-    # departments and names; a tie limit of 0 forces every histogram level.
+def test_allocation_with_ties_equals_numbering_each_group(spark):
+    # Many rows share a value, so the threshold remainder is tied across departments and names.
     rows = [(g, f"d{i % 7}", f"n{i % 5}", "1" if i % 2 else "2", 1 + (i % 3), 500 + 17 * g)
             for g in range(4) for i in range(120)]
     df = spark.createDataFrame(rows, "g int, dpt string, name string, sexe string, n int, t bigint")
-    ties = ["dpt", "name", "sexe"]
-    fast = allocate_to_totals(df, "g", "n", F.col("t"), F.lit(True), ties, "adj")
-    split = allocate_to_totals(df, "g", "n", F.col("t"), F.lit(True), ties, "adj", tie_limit=0)
-    key = ["g", "dpt", "name", "sexe", "n", "adj"]
-    assert sorted(tuple(r) for r in fast.select(*key).collect()) == sorted(tuple(r) for r in split.select(*key).collect())
+    found = allocate_to_totals(df, "g", "n", F.col("t"), F.lit(True), ["dpt", "name", "sexe"], "adj")
+    expected = []
     for g in range(4):
-        assert split.where(F.col("g") == g).agg(F.sum("adj")).first()[0] == 500 + 17 * g
+        group, target = [r for r in rows if r[0] == g], 500 + 17 * g
+        total = sum(r[4] for r in group)
+        group.sort(key=lambda r: (-(r[4] * target % total), *r[1:4]))
+        short = target - sum(r[4] * target // total for r in group)
+        expected += [(*r[:5], r[4] * target // total + (i < short)) for i, r in enumerate(group)]
+    assert sorted(tuple(r) for r in found.select("g", "dpt", "name", "sexe", "n", "adj").collect()) == sorted(expected)
+
+
+def test_a_smaller_extract_replaces_the_clean_table(spark, scratch_dir):
+    from natalis.plans.clean import build_clean_table
+    for name, years in (("large", ["1950", "1960"]), ("small", ["1960"])):
+        spark.createDataFrame([("1", "A", y, 3) for y in years], "sexe string, preusuel string, annais string, nombre int") \
+            .write.parquet(f"{scratch_dir}/{name}/nat_births.parquet")
+        stored = build_clean_table(spark, f"{scratch_dir}/{name}")
+        assert sorted(r.annee for r in stored.collect()) == [int(y) for y in years]
+
+
+def test_a_surviving_unknown_year_is_counted(spark):
+    from natalis.plans.clean import year_check
+    rows = spark.createDataFrame([("XXXX",), ("1950",), (None,)], "raw_year string")
+    assert tuple(rows.agg(*year_check()).first()) == (3, 1)

@@ -57,6 +57,10 @@ def test_regional_parts_keep_first_lines_and_load_once(spark, scratch_dir):
     # A restart with the same parts loads nothing twice.
     again = load_regional_extract(spark, [p1, p2], namespace="t_reg", location=loc)
     assert sorted(r.preusuel for r in again.collect()) == ["A", "B", "C", "D"]
+    assert spark.table("t_reg.regional_raw").count() == 4
+    # Other parts replace the table.
+    assert load_regional_extract(spark, [p1], namespace="t_reg", location=loc).count() == 2
+    assert spark.table("t_reg.regional_raw").count() == 2
 
 
 def test_stream_totals_equal_batch_totals(spark, scratch_dir):
@@ -118,10 +122,17 @@ def test_classify_keeps_rows_and_births(spark):
 
 def test_rake_meets_national_totals_per_name(spark):
     folder = data_dir("sf0.01")
-    raked = regional.rake_regional_to_national(spark, folder, iterations=4)
+    raked = regional.rake_regional_to_national(spark, folder).checkpoint()
     keys = ["sexe", "preusuel", "annais"]
     nat = (national(spark, folder).where("annais <> 'XXXX'").groupBy(*keys)
-           .agg(F.sum("nombre").alias("t")))
-    err = (raked.groupBy(*keys).agg(F.sum("nombre_raked").alias("r")).join(nat, keys)
-           .agg(F.max(F.abs(F.col("r") - F.col("t")) / F.col("t"))).first()[0])
-    assert err < 1e-9
+           .agg(F.sum("nombre").alias("t")).where("t IS NOT NULL"))
+    sums = raked.groupBy(*keys).agg(F.sum("nombre_raked").alias("r"))
+    same = [sums[k].eqNullSafe(nat[k]) for k in keys]
+    both = nat.join(sums, same, "left")
+    assert both.where("r IS NULL").count() == 0
+    assert both.agg(F.max(F.abs(F.col("r") - F.col("t")) / F.col("t"))).first()[0] < 1e-9
+    # Departments keep their share of the year.
+    known = regional_table(spark, folder).where("annais <> 'XXXX'").groupBy("annais", "dpt").agg(F.sum("nombre").alias("k"))
+    shares = (raked.groupBy("annais", "dpt").agg(F.sum("nombre_raked").alias("r")).join(known, ["annais", "dpt"])
+              .selectExpr("r / sum(r) OVER (PARTITION BY annais) - k / sum(k) OVER (PARTITION BY annais) AS d"))
+    assert shares.agg(F.max(F.abs("d"))).first()[0] < 0.02
