@@ -29,6 +29,8 @@ from natalis.session import checkpoint_dir
 # Suffixes of a subtree, and words a task reads before it sends them on.
 SUBTREE_SUFFIXES = 2_000_000
 BLOCK_WORDS = 1_000_000
+# Words of the documents whose repeats are merged together.
+GROUP_WORDS = 8_000_000
 # A word with more than this share of all words does not end a prefix.
 FREQUENT_SHARE = 1 / 2000
 NO_ID = np.iinfo(np.int64).max  # documents without an id come last
@@ -114,8 +116,12 @@ def split_suffixes(docs: list[tuple[int, np.ndarray]], frequent: np.ndarray, len
             yield subtree, n, b"", *places
 
 
-def find_repeats(table: pa.Table) -> pa.Table:
-    """Places in one subtree that repeat a document with a smaller id: ``doc_id, starts``."""
+def find_repeats(table: pa.Table, groups: int) -> pa.Table:
+    """Places in one subtree that repeat a document with a smaller id.
+
+    One row per group of documents: a row per document would make more of them
+    with every subtree that a passage's suffixes are spread over.
+    """
     columns = {name: table.column(name).to_pylist() for name in ("labels", "ids", "counts", "starts")}
     joined = lambda name, kind: np.concatenate([unpack_numbers(b, kind) for b in columns[name]])
     ids = np.repeat(joined("ids", np.int64), joined("counts", np.uint32))
@@ -124,25 +130,39 @@ def find_repeats(table: pa.Table) -> pa.Table:
         labels = np.concatenate([np.frombuffer(b, np.uint64) for b in columns["labels"]])
         repeats = _first_places(labels, ids) < ids
         ids, starts = ids[repeats], starts[repeats]
-    order = np.argsort(ids, kind="stable")
+    group = (mix(ids.view(np.uint64), np.uint64(0)) % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    group, ids, starts = group[order], ids[order], starts[order]
+    bounds = [*_runs(group), len(group)]
+    pack = lambda values: pa.array([pack_numbers(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
+    return pa.table({"documents": group[bounds[:-1]], "ids": pack(ids), "starts": pack(starts)})
+
+
+def merge_repeats(table: pa.Table, length: int) -> pa.Table:
+    """The maximal repeats of each document of a group: its id and packed pairs of first word and end."""
+    ids, starts = (np.concatenate([unpack_numbers(b, kind) for b in table.column(name).to_pylist()])
+                   for name, kind in (("ids", np.int64), ("starts", np.uint32)))
+    order = np.lexsort((starts, ids))
     ids, starts = ids[order], starts[order]
-    bounds = [*_runs(ids), len(ids)]
-    return pa.table({"repeat_id": pa.array(ids[bounds[:-1]], pa.int64()),
-                     "starts": pa.array([pack_numbers(starts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())})
-
-
-def drop_words(words: list[bytes], starts: list[bytes], length: int) -> list[bytes]:
-    """The words that no repeated sequence covers."""
-    if not starts:
+    apart = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + np.uint32(length))
+    begins = np.flatnonzero(np.concatenate([[True], apart]))
+    ends = np.append(begins[1:], len(starts)) - 1
+    spans = np.stack([starts[begins], starts[ends] + np.uint32(length)], axis=1)
+    owners = ids[begins]
+    bounds = [*_runs(owners), len(owners)]
+    return pa.table({"_repeat_id": owners[bounds[:-1]], "_spans": pa.array(
+        [pack_numbers(spans[a:b].ravel()) for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
+
+def drop_words(words: list[bytes], spans: bytes | None) -> list[bytes]:
+    """The words outside the repeats, which follow each other without overlap."""
+    if spans is None:
         return words
-    depth = np.zeros(len(words) + length + 1, np.int32)
-    for packed in starts:
-        at = unpack_numbers(packed, np.uint32)
-        at = at[at < len(words)]
-        np.add.at(depth, at, 1)
-        np.add.at(depth, at + length, -1)
-    covered = np.cumsum(depth)[:len(words)] > 0
-    return [word for word, gone in zip(words, covered.tolist()) if not gone]
+    kept, at = [], 0
+    for start, end in unpack_numbers(spans, np.uint32).reshape(-1, 2).tolist():
+        kept += words[at:start]
+        at = end
+    return kept + words[at:]
 
 
 def _frequent_words(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -178,7 +198,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).cast("long").alias("doc_id"), "text")
     frequent, total = _frequent_words(texts)
-    subtrees = total // SUBTREE_SUFFIXES + 1
+    subtrees, groups = total // SUBTREE_SUFFIXES + 1, total // GROUP_WORDS + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, schema = WordHashes(), ["subtree", "n", "labels", "ids", "counts", "starts"]
@@ -202,18 +222,18 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [text.split() for text in utf8(batch.column("text"))]
-            kept = [drop_words(w, s or [], length) for w, s in zip(words, batch.column("repeats").to_pylist())]
+            kept = [drop_words(w, s) for w, s in zip(words, batch.column("_spans").to_pylist())]
             added = {"n_words": [len(w) for w in words], "n_removed": [len(w) - len(k) for w, k in zip(words, kept)]}
-            given = [c for c in batch.schema.names if c not in ("repeats", "repeat_id")]
+            given = [c for c in batch.schema.names if c not in ("_spans", "_repeat_id")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in given), *(pa.array(c, pa.int64()) for c in added.values()),
                  pa.array([b" ".join(k) for k in kept], pa.binary()).cast(pa.string())],
                 names=[*given, *added, "kept_text"])
 
     repeats = (texts.mapInArrow(split, _SUFFIXES).groupBy("subtree")
-               .applyInArrow(find_repeats, "repeat_id long, starts binary")
-               .groupBy("repeat_id").agg(F.collect_list("starts").alias("repeats")))
-    joined = docs.join(repeats, F.coalesce(docs.doc_id, F.lit(int(NO_ID))) == repeats.repeat_id, "left")
+               .applyInArrow(lambda table: find_repeats(table, groups), "documents int, ids binary, starts binary")
+               .groupBy("documents").applyInArrow(lambda table: merge_repeats(table, length), "_repeat_id long, _spans binary"))
+    joined = docs.join(repeats, F.coalesce(docs.doc_id, F.lit(int(NO_ID))) == repeats._repeat_id, "left")
     schema = T.StructType([*docs.schema.fields, *(T.StructField(*f) for f in (
         ("n_words", T.LongType()), ("n_removed", T.LongType()), ("kept_text", T.StringType())))])
     return joined.mapInArrow(drop, schema)

@@ -55,6 +55,24 @@ def test_repeats(docs):
     assert (3, 0, 0, "") in kept and (6, 8000, 0, " ".join(["a b"] * 4000)) in kept
 
 
+def test_repeats_in_many_subtrees_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SUBTREE_SUFFIXES", 100)
+    monkeypatch.setattr(repeats, "GROUP_WORDS", 150)
+    rng = np.random.default_rng(1)
+    texts = {10 * i: " ".join(rng.choice(list("abcd"), rng.integers(0, 40))) for i in range(60)}
+    first, expected = {}, {}
+    for i, text in texts.items():
+        words = text.split()
+        windows = [(at, tuple(words[at:at + 4])) for at in range(len(words) - 3)]
+        gone = {at + k for at, window in windows if first.get(window, i) < i for k in range(4)}
+        expected[i] = " ".join(w for at, w in enumerate(words) if at not in gone)
+        for _, window in windows:
+            first.setdefault(window, i)
+    rows = spark.createDataFrame([(i, t, "given", "given") for i, t in texts.items()],
+                                 "doc_id long, text string, repeats string, spans string").repartition(5)
+    assert {r.doc_id: r.kept_text for r in repeats.remove_repeats(rows, 4).collect()} == expected
+
+
 def test_near_duplicates(docs):
     found = simhash.find_near_duplicates(docs).collect()
     prints = [(r.doc_id, int(r.fingerprint, 16)) for r in found]
