@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def conflicting_keys(df: DataFrame, key: Column, value: Column) -> DataFrame:
     return agg.where(F.size("categories") >= 2)
 
 
-def attach(df: DataFrame, key: Column, lookup: DataFrame, out: str = "category") -> DataFrame:
+def attach(df: DataFrame, key: Column, lookup: DataFrame, out: str = "category",
+           carry: Sequence[str] = ()) -> DataFrame:
     """Left join of ``lookup`` (one row per ``name_key``) on ``key``; misses get 'unclassified'.
 
-    The lookup has one row per key, so the row count of ``df`` is unchanged.
+    ``carry`` names more columns of the lookup to add.  It has one row per key, so the row count of ``df`` is unchanged.
     Adaptive execution broadcasts the lookup when it is small and otherwise
     splits a key that holds many rows (such as a rare-names bucket).
     """
     keyed = df.withColumn("_key", key)
-    table = lookup.select(F.col("name_key").alias("_key"), F.col("category").alias("_cat"))
+    table = lookup.select(F.col("name_key").alias("_key"), F.col("category").alias("_cat"), *carry)
     joined = keyed.join(table, "_key", "left")
-    return joined.withColumn(out, F.coalesce(F.col("_cat"), F.lit(MISSING))).drop("_key", "_cat")
+    return joined.withColumn(out, F.coalesce(F.col("_cat"), F.lit(MISSING))).select(*df.columns, out, *carry)

@@ -22,13 +22,14 @@ def bucket_stats(values: DataFrame, bucket: str, value: str) -> DataFrame:
     ).orderBy(F.col(bucket).asc_nulls_last()))
 
 
-def ratio(num: Column, den: Column, digits: int) -> Column:
-    """num / den rounded to ``digits``; NULL when den is 0 or NULL."""
-    return F.when(den != 0, F.round(num.cast("double") / den.cast("double"), digits))
+def ratio(num: Column, den: Column, digits: int | None) -> Column:
+    """num / den, rounded to ``digits`` if given; NULL when den is 0 or NULL."""
+    share = num.cast("double") / F.nullif(den, F.lit(0)).cast("double")
+    return share if digits is None else F.round(share, digits)
 
 
 def share_of_total(groups: DataFrame, by: list[str], value: str, out: str = "share",
-                   total: str = "_total", digits: int = 6, small_by: bool = True) -> DataFrame:
+                   total: str = "_total", digits: int | None = 6, small_by: bool = True) -> DataFrame:
     """Add ``total`` (sum of ``value`` over rows with the same ``by``) and ``out``.
 
     The totals come from their own aggregation and are joined back.  When

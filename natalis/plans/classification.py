@@ -19,7 +19,7 @@ from natalis.operators.ranking import desc, top_k_per_group
 from natalis.operators.stats import ratio, share_of_total
 from natalis.plans.clean import clean_rows
 from natalis.plans.regional import known_regional
-from natalis.session import table_path
+from natalis.session import store
 from natalis.sources.tables import name_sheet
 
 TOP_K_PER_CATEGORY = 10
@@ -44,36 +44,37 @@ def classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.attach(clean_rows(spark, data_dir), name_key("prenom"), build_name_lookup(spark, data_dir))
 
 
+def classified_sums(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """``nombre`` summed per name and ``by``, with ``category``: a popular name brings few rows to the lookup."""
+    per_name = clean_rows(spark, data_dir).groupBy("prenom", *by).agg(F.sum("nombre").alias("nombre"))
+    return lookup.attach(per_name, name_key("prenom"), build_name_lookup(spark, data_dir))
+
+
 def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the classified table (clean columns and category) and return it read back."""
-    path = table_path(spark, "classified_births")
-    classified_rows(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store(classified_rows(spark, data_dir), "classified_births")
 
 
 def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births and share of births per year and category; written as the chart table."""
-    per = (classified_rows(spark, data_dir).groupBy("annee", "category")
+    per = (classified_sums(spark, data_dir, "annee").groupBy("annee", "category")
            .agg(F.sum("nombre").cast("bigint").alias("births")))
     out = share_of_total(per, ["annee"], "births").select("annee", "category", "births", "share")
-    path = table_path(spark, "category_trend")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store(out, "category_trend")
 
 
 def category_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of births per category within each decade."""
-    per = (classified_rows(spark, data_dir).groupBy("decade", "category")
+    per = (classified_sums(spark, data_dir, "decade").groupBy("decade", "category")
            .agg(F.sum("nombre").cast("bigint").alias("births")))
     return share_of_total(per, ["decade"], "births").select("decade", "category", "births", "share")
 
 
 def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the share of births whose name the sheet classifies."""
-    rows = classified_rows(spark, data_dir)
+    per_name = classified_sums(spark, data_dir, "annee").withColumnRenamed("nombre", "b")
     classified = ~F.col("category").isin(lookup.MISSING, lookup.CONFLICT)
     unclassified_name = F.when((F.col("category") == lookup.MISSING), F.col("prenom"))
-    per_name = rows.groupBy("annee", "prenom", "category").agg(F.sum("nombre").alias("b"))
     agg = per_name.groupBy("annee").agg(
         F.sum("b").cast("bigint").alias("births"),
         F.sum(F.when(classified, F.col("b"))).cast("bigint").alias("classified_births"),
@@ -87,7 +88,7 @@ def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_names_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most given names of each category over all years, ties kept."""
-    rows = classified_rows(spark, data_dir).where(
+    rows = classified_sums(spark, data_dir).where(
         F.col("prenom").isNotNull() & (F.col("prenom") != F.lit(RARE_BUCKET)))
     per = rows.groupBy("category", "prenom").agg(F.sum("nombre").cast("bigint").alias("births"))
     return top_k_per_group(per, ["category"], [desc("births")], TOP_K_PER_CATEGORY).select(

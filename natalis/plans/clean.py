@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from natalis.functions.recode import (
     RARE_BUCKET, UNKNOWN_YEAR, decade_label, not_unknown_year, recode_rare_bucket, recode_sex, year_as_int,
 )
-from natalis.session import table_path
+from natalis.session import run_path
 from natalis.sources.tables import CLEAN_SCHEMA, national
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table partitioned by year, verify it and return it read back.
 
-    The write replaces any earlier version, so a rerun leaves each row once.
+    Every run writes a table of its own, so a rerun holds each row once.
     Year partitions let later jobs that filter on years read only those
     directories; a rebalance before the write splits large years over several
     tasks, so no year is written by one task and no task writes a file per
@@ -120,12 +120,10 @@ def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     while the rows are written, without a second pass; a violation fails the
     job.  A year that is not an integer fails the write itself.
     """
-    path = table_path(spark, "clean_births")
+    path = run_path(spark, "clean_births")
     observed = Observation("clean_check")
     rows = clean_births(national(spark, data_dir), raw_year()).observe(observed, *year_check()).drop("raw_year")
-    # Static: years that the new extract lacks go, too.
-    (rows.hint("rebalance", "annee").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("annee").parquet(path))
+    rows.hint("rebalance", "annee").write.partitionBy("annee").parquet(path)
     check = observed.get
     log.info("clean table: %s rows, %s with an unknown year", check["n_rows"], check["n_violations"])
     if check["n_violations"]:

@@ -75,8 +75,7 @@ def create_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the stored national table."""
-    name, root = _fresh_namespace(spark)
-    return spark.table(_store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA))
+    return national(spark, data_dir)
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ broadcast; name keys are not, and are always shuffled or partial-aggregated.
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 from operator import and_
 
@@ -21,11 +20,9 @@ from natalis.operators.allocate import allocate_to_totals
 from natalis.operators.rake import rake
 from natalis.operators.ranking import desc, top_k_per_group
 from natalis.operators.stats import share_of_total
-from natalis.session import checkpoint_dir, table_path
+from natalis.session import checkpoint_dir, store
 from natalis.sources.tables import national, regional
 
-log = logging.getLogger(__name__)
-
 # First year from which the regional extract moves many small cells to the
 # unknown year, and so the first year that is rebalanced.
 REBALANCE_FROM_YEAR = 1969
@@ -101,9 +98,7 @@ def rebalance_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the adjusted table, checks that every year from 1969 with a target
     sums exactly to it (failing the job otherwise) and returns the stored rows.
     """
-    path = table_path(spark, "regional_rebalanced")
-    rebalanced_regional(spark, data_dir).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = store(rebalanced_regional(spark, data_dir), "regional_rebalanced")
     nat = national(spark, data_dir)
     targets = nat.where(known_year("annais")).groupBy("annais").agg(F.sum("nombre").cast("bigint").alias("t"))
     check = (stored.where(F.col("annais").cast("int") >= REBALANCE_FROM_YEAR)
@@ -113,7 +108,6 @@ def rebalance_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     missed = check.count()
     if missed:
         raise ValueError(f"{missed} years from {REBALANCE_FROM_YEAR} miss their national total")
-    log.info("rebalanced regional table written to %s", path)
     return stored
 
 

@@ -15,7 +15,7 @@ from natalis.functions.text import category_label, name_key
 from natalis.operators.html_lists import extract_items
 from natalis.operators.latest import latest_per_key
 from natalis.plans.classification import build_name_lookup
-from natalis.session import table_path
+from natalis.session import store
 from natalis.sources.tables import list_pages
 
 LIST_CLASS = "prenoms"
@@ -49,15 +49,13 @@ def quarantined_fetches(pages: DataFrame) -> DataFrame:
 def extract_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current name lists of every url; writes the lists and the quarantined fetches.
 
-    Both tables are rewritten from the whole page store, so a rerun after a
-    stop leaves each list once; a later fetch replaces an earlier one even when
+    Each run writes both tables anew from the whole page store, so a rerun
+    after a stop holds each list once; a later fetch replaces an earlier one even when
     it was stored late.  See the streaming job for the incremental form.
     """
     pages = list_pages(spark, data_dir)
-    quarantined_fetches(pages).write.mode("overwrite").parquet(table_path(spark, "list_fetch_quarantine"))
-    path = table_path(spark, "name_lists")
-    name_lists(pages).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store(quarantined_fetches(pages), "list_fetch_quarantine")
+    return store(name_lists(pages), "name_lists")
 
 
 def scrape_site_report(spark: SparkSession, data_dir: str) -> DataFrame:

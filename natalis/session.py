@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Setting that names the folder where jobs write their stored tables.  When it
 # is unset the session's warehouse folder is used, which on a cluster is shared
@@ -77,3 +77,15 @@ def output_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of one stored table under :func:`output_dir`."""
     return f"{output_dir(spark)}/{name}"
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new location for one run's version of a table: earlier results stay readable."""
+    return f"{table_path(spark, name)}/{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new location and return them read back."""
+    path = run_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
