@@ -124,8 +124,9 @@ def format_chats(turns: DataFrame, tokenizer: str, template: ChatTemplate = Chat
                 text, spans = template.render([(r["role"] or "", r["text"] or "") for r in rows])
                 rendered.append((text, [s for s, r in zip(spans, rows) if r["role"] in learn_from]))
             ids, starts, ends, masks = [], [], [], []
-            for encoded, (_, spans) in zip(
-                    encoder.encode_batch([text for text, _ in rendered], add_special_tokens=False), rendered):
+            for text, spans in rendered:
+                # One at a time: an encoding takes far more memory than the arrays kept of it.
+                encoded = encoder.encode(text, add_special_tokens=False)
                 offsets = np.array(encoded.offsets, np.int32).reshape(-1, 2)
                 ids.append(np.array(encoded.ids, np.int32))
                 starts.append(offsets[:, 0])
