@@ -144,21 +144,36 @@ class Attention:
         return {name: slope / n for name, slope in out.items()}
 
 
-def train(slots: np.ndarray, depth: np.ndarray, following: np.ndarray, passes: int = 2, batch: int = 4096,
-          rate: float = 4e-3, seed: int = 0) -> Attention:
-    """Fit by gradient steps of adapted size (Adam); the arrays' length is a multiple of ``STRIDE``."""
-    model = Attention.fresh(np.bincount(following, minlength=SLOTS), seed)
-    first = {name: np.zeros_like(value) for name, value in model.parameters.items()}
-    second = {name: np.zeros_like(value) for name, value in model.parameters.items()}
-    starts = np.arange(0, len(slots), batch)
-    rng, step, steps = np.random.default_rng(seed), 0, passes * len(starts)
-    for _ in range(passes):
-        for at in rng.permutation(starts):
+class Trainer:
+    """Fits a model by gradient steps of adapted size (Adam), and can go on from the mean of several trainers."""
+
+    def __init__(self, frequencies: np.ndarray, seed: int = 0):
+        self.model, self.steps = Attention.fresh(frequencies, seed), 0.0
+        self.first, self.second = ({name: np.zeros_like(value) for name, value in self.model.parameters.items()} for _ in range(2))
+
+    def learn(self, slots: np.ndarray, depth: np.ndarray, following: np.ndarray, rng: np.random.Generator,
+              pace: tuple[float, float] = (1, 0), batch: int = 4096, rate: float = 4e-3) -> None:
+        """One pass over tokens whose number is a multiple of ``STRIDE``; the rate goes from the first to the second pace."""
+        starts = rng.permutation(np.arange(0, len(slots), batch))
+        for at, share in zip(starts, np.linspace(*pace, len(starts), endpoint=False)):
             part = slice(at, at + batch)
-            step += 1
-            pace = rate * min(1, step / 50) * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-            for name, slope in model.slopes(slots[part], depth[part], following[part]).items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope * slope - second[name])
-                model.parameters[name] += pace * first[name] / (np.sqrt(second[name]) + 1e-8)
-    return model
+            self.steps += 1
+            size = rate * share * min(1, self.steps / 50) * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
+            for name, slope in self.model.slopes(slots[part], depth[part], following[part]).items():
+                self.first[name] += 0.1 * (slope - self.first[name])
+                self.second[name] += 0.01 * (slope * slope - self.second[name])
+                self.model.parameters[name] += np.float32(size) * self.first[name] / (np.sqrt(self.second[name]) + 1e-8)
+
+    def numbers(self) -> np.ndarray:
+        """All that the trainer has learnt, as one array."""
+        kinds = self.model.parameters, self.first, self.second
+        return np.concatenate([*(value.ravel() for kind in kinds for value in kind.values()), [self.steps]]).astype(np.float32)
+
+    def resume(self, numbers: np.ndarray) -> None:
+        """Go on from such an array."""
+        at = 0
+        for kind in (self.model.parameters, self.first, self.second):
+            for name, value in kind.items():
+                kind[name] = numbers[at:at + value.size].reshape(value.shape).copy()
+                at += value.size
+        self.steps = float(numbers[at])

@@ -6,31 +6,38 @@ before it, gives its subwords, and how often the word occurs in all training
 texts.  The first knows the context and can spell new words; the second knows
 rare words that a small model forgets.
 
-The corpus is read once.  Words are counted in blocks, and the counts meet by
+The attention model learns from every subword of the training texts.  Each task
+fits it to its own texts, and after each pass all go on from the mean of what
+they learnt, so the work is spread however large the corpus is.
+
+Words are counted in blocks while the texts are scored, and the counts meet by
 ranges of the words' hashes, so a word in every document sends one number per
 block.  Each block gets back the counts of its own words.
 """
 
 from __future__ import annotations
 
+import copy
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.attention import SLOTS, STRIDE, Attention, train
+from natalis.llm.attention import SLOTS, STRIDE, Attention, Trainer
 from natalis.llm.encoding import TextEncoder, shared_encoder
 from natalis.llm.words import CACHE_ENTRIES, WordHashes, pack_numbers, unpack_numbers, utf8
 from natalis.session import checkpoint_dir
 
-# The attention model learns from at most so many subwords, of the beginnings of so many documents.
-SAMPLE_TOKENS = 1_500_000
-SAMPLE_DOCS, SAMPLE_CHARS = 4000, 20_000
+PASSES = 2  # of the attention model over the training texts
+LEARN_TOKENS = 1 << 18  # subwords whose batches are learnt in random order
+LEAST_PACE = 0.02  # of learning, for tasks with more subwords than others
+SLICE = 1 << 12  # numbers of the model that are averaged together
 BLOCK_WORDS = 1 << 19
 PART_BYTES = 1 << 25  # of text whose words share a range of hashes
 END = b" "  # no word holds a space
@@ -95,20 +102,97 @@ def subword_scores(model: Attention, slots: np.ndarray, lengths: np.ndarray, chu
     return scores[at]
 
 
-def fit_model(texts: list[bytes], encoder: TextEncoder) -> tuple[Attention, np.ndarray]:
-    """The attention model and the subwords that have slots of their own."""
-    known = Subwords(encoder, np.zeros(0, np.int64))
-    ids = [np.frombuffer(encoder.encode_part(" " + w.decode()), np.uint32) for t in texts for w in words_of(t)[:-1]]
-    counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), minlength=len(known.slot_of))
+def _count_subwords(texts: DataFrame, vocabulary: str) -> tuple[np.ndarray, int, int]:
+    """How often each subword occurs in all texts, the number of texts, and that of the tasks that read them."""
+
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, words, read = shared_encoder(shared.value), Counter(), 0
+        counts = np.zeros(encoder.encoding.n_vocab, np.int64)
+
+        def add() -> None:
+            ids = [np.frombuffer(encoder.encode_part(" " + word.decode()), np.uint32) for word in words]
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, ids)))
+            np.add.at(counts, np.concatenate([np.zeros(0, np.uint32), *ids]), times)
+            words.clear()
+
+        for batch in batches:
+            for text in utf8(batch.column("text")):
+                words.update(text.lower().split())
+                read += 1
+                if len(words) > CACHE_ENTRIES:
+                    add()
+        add()
+        if read:
+            found = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([-1, *found], pa.int64()), pa.array([read, *counts[found]], pa.int64())],
+                                             names=["subword", "n"])
+
+    found = texts.mapInArrow(count, "subword long, n long").groupBy("subword").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("tasks")).toArrow().sort_by("subword")
+    subwords, n, tasks = (found.column(name).to_numpy() for name in ("subword", "n", "tasks"))
+    counts = np.zeros(shared_encoder(vocabulary).encoding.n_vocab, np.int64)
+    counts[subwords[1:]] = n[1:]
+    return counts, *(int(column[0]) if len(column) else 0 for column in (n, tasks))
+
+
+def _average(rows: pa.Table) -> pa.Table:
+    """The mean of one slice of what the tasks learnt, by the subwords they learnt from."""
+    rows = rows.sort_by("task")  # sums of fractions depend on their order
+    numbers = np.stack([np.frombuffer(n, np.float32) for n in rows.column("numbers").to_pylist()])
+    mean = np.average(numbers, axis=0, weights=rows.column("tokens").to_numpy())
+    return pa.table({"slice": rows.column("slice")[:1], "numbers": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+
+def fit_model(texts: DataFrame, vocabulary: str) -> tuple[Attention, np.ndarray]:
+    """The attention model, learnt from whole texts, and the subwords that have slots of their own."""
+    counts, ends, tasks = _count_subwords(texts, vocabulary)
     frequent = np.argsort(-counts, kind="stable")[:SLOTS - 2]
     frequent = np.sort(frequent[counts[frequent] > 0])
-    subwords, parts, total = Subwords(encoder, frequent), [np.zeros(0, np.uint16)], 0
-    for text in texts:
-        if total < SAMPLE_TOKENS:
-            parts.append(subwords.of(words_of(text))[0])
-            total += len(parts[-1])
-    lengths = np.array([len(p) for p in parts[1:]], np.int64)
-    return train(*model_input(np.concatenate(parts), lengths)[:3]), frequent
+    frequencies = np.zeros(SLOTS, np.int64)
+    frequencies[2:2 + len(frequent)] = counts[frequent]
+    frequencies[[END_SLOT, RARE_SLOT]] = ends, counts.sum() - counts[frequent].sum()
+    trainer = Trainer(frequencies)
+    for done in range(PASSES if tasks else 0):
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, frequent, trainer))
+        learnt = texts.mapInArrow(_learn(shared, done, frequencies.sum() / tasks), "slice int, task int, tokens long, numbers binary")
+        slices = learnt.groupBy("slice").applyInArrow(_average, "slice int, numbers binary").toArrow().sort_by("slice")
+        trainer.resume(np.frombuffer(b"".join(slices.column("numbers").to_pylist()), np.float32))
+    return trainer.model, frequent
+
+
+def _learn(shared: Broadcast, done: int, expected: float):
+    """A task's part in a pass after ``done`` others, with about ``expected`` subwords."""
+    def pace(seen: int) -> float:
+        return max(LEAST_PACE, 1 - (done + min(1, seen / expected)) / PASSES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, frequent, trainer = shared.value
+        subwords, trainer, task = Subwords(shared_encoder(vocabulary), frequent), copy.deepcopy(trainer), TaskContext.get().partitionId()
+        rng, parts, size, seen = np.random.default_rng([done, task]), [], 0, 0
+
+        def learn() -> None:
+            lengths = np.array([len(p) for p in parts], np.int64)
+            trainer.learn(*model_input(np.concatenate(parts), lengths)[:3], rng, (pace(seen), pace(seen + size)))
+
+        for batch in batches:
+            for text in utf8(batch.column("text")):
+                parts.append(subwords.of(words_of(text))[0])
+                size += len(parts[-1])
+                if size >= LEARN_TOKENS:
+                    learn()
+                    parts, size, seen = [], 0, seen + size
+        if parts:
+            learn()
+        if seen + size:
+            numbers = trainer.numbers()
+            slices = [numbers[at:at + SLICE].tobytes() for at in range(0, len(numbers), SLICE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(slices)), pa.int32()), pa.array([task] * len(slices), pa.int32()),
+                 pa.array([seen + size] * len(slices), pa.int64()), pa.array(slices, pa.binary())],
+                names=["slice", "task", "tokens", "numbers"])
+    return run
 
 
 def _range_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -158,15 +242,11 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, share: float
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    parts = size // PART_BYTES + 1
-    # Twice as many as needed are drawn by their ids, so that few texts are sorted.
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < 2 * SAMPLE_DOCS
-    sample = texts.where("NOT held_out AND text IS NOT NULL").where(drawn).select(
-        F.xxhash64("doc_id").alias("at"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = file.read()
-    learnt = fit_model(utf8(sample.orderBy("at", "text").limit(SAMPLE_DOCS).toArrow().column("text")), TextEncoder(vocabulary))
+    # Fewer tasks learn more each, so small texts are not split among many weak models.
+    learnt = fit_model(texts.where("NOT held_out AND text IS NOT NULL").select("text").coalesce(parts), vocabulary)
     shared = spark.sparkContext.broadcast((vocabulary, *learnt))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

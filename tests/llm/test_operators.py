@@ -118,6 +118,14 @@ def test_language_model(docs):
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
 
 
+def test_language_model_learns_whole_texts(spark):
+    rows = [(1, "early words " * 2000 + "late passage " * 4000), (2, "late passage " * 50)]
+    held_out = F.col("doc_id") == 2
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_out, VOCABULARY)
+    late = found.where("held_out").first()
+    assert late.score > late.base_score - 0.1 * late.n_tokens  # a model that never saw these words halves each probability
+
+
 def test_host_rules(docs):
     judged = host_rules.apply_host_rules(docs).collect()
     assert len(judged) == len(TEXTS)
