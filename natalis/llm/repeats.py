@@ -9,6 +9,8 @@ on that many words meet there, and adjacent ones merge into maximal repeats.
 
 A suffix travels as the hash of its words down to the cut (64 bits) with its
 place, not as text: 13 words each would make the exchange 13 times the corpus.
+The place names its text by a hash of id and text, since ids may be missing or
+repeated; the id only tells which document came first.
 A task sends a sequence of words only for the first document that has it among
 those the task reads, so a passage on every page costs one entry a task.
 """
@@ -35,7 +37,7 @@ GROUP_WORDS = 8_000_000
 FREQUENT_SHARE = 1 / 2000
 NO_ID = np.iinfo(np.int64).max  # documents without an id come last
 
-_SUFFIXES = "subtree int, n long, labels binary, ids binary, counts binary, starts binary"
+_SUFFIXES = "subtree int, n long, labels binary, ids binary, keys binary, counts binary, starts binary"
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -69,14 +71,14 @@ def prefix_labels(hashes: np.ndarray, frequent: np.ndarray, length: int) -> np.n
     return labels
 
 
-def _send(subtrees: np.ndarray, labels: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+def _send(subtrees: np.ndarray, labels: np.ndarray, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
     """One row per subtree with its suffixes in the order of their documents."""
     order = np.argsort(subtrees, kind="stable")
-    subtrees, labels, ids, starts = subtrees[order], labels[order], ids[order], starts[order]
+    subtrees, labels, ids, keys, starts = subtrees[order], labels[order], ids[order], keys[order], starts[order]
     bounds = [*_runs(subtrees), len(subtrees)]
     for a, b in zip(bounds, bounds[1:]):
-        first = _runs(ids[a:b])
-        yield (int(subtrees[a]), b - a, labels[a:b].tobytes(), pack_numbers(ids[a:b][first]),
+        first = _runs(ids[a:b], keys[a:b])
+        yield (int(subtrees[a]), b - a, labels[a:b].tobytes(), pack_numbers(ids[a:b][first]), pack_numbers(keys[a:b][first]),
                pack_numbers(np.diff([*first, b - a]).astype(np.uint32)), pack_numbers(starts[a:b].astype(np.uint32)))
 
 
@@ -90,29 +92,29 @@ def _first_places(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return first
 
 
-def split_suffixes(docs: list[tuple[int, np.ndarray]], frequent: np.ndarray, length: int, subtrees: int) -> Iterator[tuple]:
-    """Rows of :data:`_SUFFIXES` for a block of documents, given as ids and word hashes.
+def split_suffixes(docs: list[tuple[int, int, np.ndarray]], frequent: np.ndarray, length: int, subtrees: int) -> Iterator[tuple]:
+    """Rows of :data:`_SUFFIXES` for a block of documents, given as ids, keys and word hashes.
 
     Subtree -1 - k holds places already known to repeat an earlier document of
     the block; they need no labels.
     """
-    docs = sorted(docs, key=lambda doc: doc[0])
-    sizes = np.array([len(words) for _, words in docs], np.int64)
-    hashes = np.concatenate([np.zeros(0, np.uint64), *(words for _, words in docs)])
+    docs = sorted(docs, key=lambda doc: doc[:2])
+    sizes = np.array([len(words) for *_, words in docs], np.int64)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(words for *_, words in docs)])
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(docs)), sizes)
     at = np.arange(max(0, len(hashes) - length + 1))
     at = at[owner[at] == owner[at + length - 1]] if len(at) else at
     labels = sequence_labels(hashes, length)[at]
     prefixes = prefix_labels(hashes, frequent, length)[at]
-    ids = np.array([i for i, _ in docs], np.int64)[owner[at]]
+    ids, keys = (np.array([doc[k] for doc in docs], np.int64)[owner[at]] for k in (0, 1))
     starts = at - (ends - sizes)[owner[at]]
     known = _first_places(labels, ids) < ids
     yield from _send((prefixes[~known] % np.uint64(subtrees)).astype(np.int64), labels[~known], ids[~known],
-                     starts[~known])
+                     keys[~known], starts[~known])
     if known.any():
         unlabelled = np.zeros(known.sum(), np.uint8)
-        for subtree, n, _, *places in _send(-1 - ids[known] % subtrees, unlabelled, ids[known], starts[known]):
+        for subtree, n, _, *places in _send(-1 - keys[known] % subtrees, unlabelled, ids[known], keys[known], starts[known]):
             yield subtree, n, b"", *places
 
 
@@ -122,35 +124,35 @@ def find_repeats(table: pa.Table, groups: int) -> pa.Table:
     One row per group of documents: a row per document would make more of them
     with every subtree that a passage's suffixes are spread over.
     """
-    columns = {name: table.column(name).to_pylist() for name in ("labels", "ids", "counts", "starts")}
+    columns = {name: table.column(name).to_pylist() for name in ("labels", "ids", "keys", "counts", "starts")}
     joined = lambda name, kind: np.concatenate([unpack_numbers(b, kind) for b in columns[name]])
-    ids = np.repeat(joined("ids", np.int64), joined("counts", np.uint32))
+    ids, keys = (np.repeat(joined(name, np.int64), joined("counts", np.uint32)) for name in ("ids", "keys"))
     starts = joined("starts", np.uint32)
     if table.column("subtree")[0].as_py() >= 0:
         labels = np.concatenate([np.frombuffer(b, np.uint64) for b in columns["labels"]])
         repeats = _first_places(labels, ids) < ids
-        ids, starts = ids[repeats], starts[repeats]
-    group = (mix(ids.view(np.uint64), np.uint64(0)) % np.uint64(groups)).astype(np.int32)
+        keys, starts = keys[repeats], starts[repeats]
+    group = (mix(keys.view(np.uint64), np.uint64(0)) % np.uint64(groups)).astype(np.int32)
     order = np.argsort(group, kind="stable")
-    group, ids, starts = group[order], ids[order], starts[order]
+    group, keys, starts = group[order], keys[order], starts[order]
     bounds = [*_runs(group), len(group)]
     pack = lambda values: pa.array([pack_numbers(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
-    return pa.table({"documents": group[bounds[:-1]], "ids": pack(ids), "starts": pack(starts)})
+    return pa.table({"documents": group[bounds[:-1]], "keys": pack(keys), "starts": pack(starts)})
 
 
 def merge_repeats(table: pa.Table, length: int) -> pa.Table:
-    """The maximal repeats of each document of a group: its id and packed pairs of first word and end."""
-    ids, starts = (np.concatenate([unpack_numbers(b, kind) for b in table.column(name).to_pylist()])
-                   for name, kind in (("ids", np.int64), ("starts", np.uint32)))
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
-    apart = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + np.uint32(length))
+    """The maximal repeats of each document of a group: its key and packed pairs of first word and end."""
+    keys, starts = (np.concatenate([unpack_numbers(b, kind) for b in table.column(name).to_pylist()])
+                    for name, kind in (("keys", np.int64), ("starts", np.uint32)))
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    apart = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + np.uint32(length))
     begins = np.flatnonzero(np.concatenate([[True], apart]))
     ends = np.append(begins[1:], len(starts)) - 1
     spans = np.stack([starts[begins], starts[ends] + np.uint32(length)], axis=1)
-    owners = ids[begins]
+    owners = keys[begins]
     bounds = [*_runs(owners), len(owners)]
-    return pa.table({"_repeat_id": owners[bounds[:-1]], "_spans": pa.array(
+    return pa.table({"_repeat_key": owners[bounds[:-1]], "_spans": pa.array(
         [pack_numbers(spans[a:b].ravel()) for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
 
@@ -192,28 +194,30 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     texts.  Adds ``n_words``, ``n_removed`` and ``kept_text`` (the kept words
     joined by single spaces); given columns of these names are replaced.  A
     null text has no words.  Documents without an id count as the last ones and
-    keep what only they share.  Repeated rows of a document are treated alike.
+    keep what only they share; so do different texts with the same id.  Repeated
+    rows of a document are treated alike.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).cast("long").alias("doc_id"),
+                        F.xxhash64("doc_id", "text").alias("key"), "text")
     frequent, total = _frequent_words(texts)
     subtrees, groups = total // SUBTREE_SUFFIXES + 1, total // GROUP_WORDS + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, schema = WordHashes(), ["subtree", "n", "labels", "ids", "counts", "starts"]
-        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
+        hasher, schema = WordHashes(), ["subtree", "n", "labels", "ids", "keys", "counts", "starts"]
+        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
 
         def sent(block):
             rows = list(split_suffixes(block, frequent, length, subtrees))
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names=schema)
+                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names=schema)
 
         block, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                block.append((doc_id, hasher.of(text.split())))
-                size += len(block[-1][1])
+            for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key")), utf8(batch.column("text"))):
+                block.append((doc_id, key, hasher.of(text.split())))
+                size += len(block[-1][2])
                 if size > BLOCK_WORDS:
                     yield sent(block)
                     block, size = [], 0
@@ -224,16 +228,16 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             words = [text.split() for text in utf8(batch.column("text"))]
             kept = [drop_words(w, s) for w, s in zip(words, batch.column("_spans").to_pylist())]
             added = {"n_words": [len(w) for w in words], "n_removed": [len(w) - len(k) for w, k in zip(words, kept)]}
-            given = [c for c in batch.schema.names if c not in ("_spans", "_repeat_id")]
+            given = [c for c in batch.schema.names if c not in ("_spans", "_repeat_key")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in given), *(pa.array(c, pa.int64()) for c in added.values()),
                  pa.array([b" ".join(k) for k in kept], pa.binary()).cast(pa.string())],
                 names=[*given, *added, "kept_text"])
 
     repeats = (texts.mapInArrow(split, _SUFFIXES).groupBy("subtree")
-               .applyInArrow(lambda table: find_repeats(table, groups), "documents int, ids binary, starts binary")
-               .groupBy("documents").applyInArrow(lambda table: merge_repeats(table, length), "_repeat_id long, _spans binary"))
-    joined = docs.join(repeats, F.coalesce(docs.doc_id, F.lit(int(NO_ID))) == repeats._repeat_id, "left")
+               .applyInArrow(lambda table: find_repeats(table, groups), "documents int, keys binary, starts binary")
+               .groupBy("documents").applyInArrow(lambda table: merge_repeats(table, length), "_repeat_key long, _spans binary"))
+    joined = docs.join(repeats, F.xxhash64(docs.doc_id, docs.text) == repeats._repeat_key, "left")
     schema = T.StructType([*docs.schema.fields, *(T.StructField(*f) for f in (
         ("n_words", T.LongType()), ("n_removed", T.LongType()), ("kept_text", T.StringType())))])
     return joined.mapInArrow(drop, schema)

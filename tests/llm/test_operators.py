@@ -55,6 +55,14 @@ def test_repeats(docs):
     assert (3, 0, 0, "") in kept and (6, 8000, 0, " ".join(["a b"] * 4000)) in kept
 
 
+def test_repeats_leave_other_texts_with_the_same_id_alone(spark):
+    other = " ".join(f"other{i}" for i in range(30))
+    rows = [(1, SHARED), (None, f"x {SHARED}"), (None, other), (2, f"{SHARED} y"), (2, f"{other} z")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(found.select("doc_id", "kept_text")) == sorted(
+        [(1, SHARED), (None, "x"), (None, ""), (2, "y"), (2, f"{other} z")], key=repr)
+
+
 def test_repeats_in_many_subtrees_and_groups(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SUBTREE_SUFFIXES", 100)
     monkeypatch.setattr(repeats, "GROUP_WORDS", 150)
