@@ -2,8 +2,8 @@
 
 The different vectors of a label are dealt into shards of bounded size with a
 graph each, and the vectors of every shard query every graph of their label.
-Beams widen until an audit against brute force finds hardly a link missing, and
-for each query until the beam reaches beyond its links.  A task returns how many
+Beams widen until an audit against brute force finds hardly a link and hardly a
+nearest vector missing, and for each query until the beam reaches beyond its links.  A task returns how many
 links each vector has and a few links that connect the same vectors as all do.
 """
 
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
-from natalis.llm.small_world import BLOCK, SmallWorld
+from natalis.llm.small_world import BLOCK, DEGREE, SmallWorld
 from natalis.session import checkpoint_dir
 
 SHARD_VECTORS = 8192
 BEAM = 32
 AUDITED = 64  # queries per shard that are also answered by brute force
+NEAREST = 8  # vectors that each of them should find, however far they are
 MIN_RECALL = 0.99
 ROUNDING = 1e-4  # of similarities in single precision
 
@@ -31,11 +32,11 @@ def links_of(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: f
     """Pairs ``query, vector`` with a cosine of at least ``least``, for unit vectors in double precision.
 
     A query whose beam is half full of links may have more and tries a wider
-    one; once that is half of all vectors, it is compared with each.
+    one; once the links of a beam are as many as all vectors, it is compared with each.
     """
     pairs, open_ = [], np.arange(len(queries))
     while len(open_):
-        if 2 * beam >= len(exact):
+        if DEGREE * beam >= len(exact):
             at, member = np.nonzero(queries[open_] @ exact.T >= least)
             pairs.append((open_[at], member))
             break
@@ -50,10 +51,21 @@ def links_of(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: f
 
 
 def audited_beam(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> int:
-    """A beam with which brute force finds hardly any link that the graph misses."""
+    """A beam with which brute force finds hardly any link or nearest vector that the graph misses.
+
+    The nearest vectors test the graph also where the sample has few links.
+    """
     beam, sample = BEAM, queries[::max(1, len(queries) // AUDITED)]
-    expected = int((sample @ exact.T >= least).sum())
-    while 2 * beam < len(exact) and len(links_of(graph, exact, sample, least, beam)[0]) < MIN_RECALL * expected:
+    similar = sample @ exact.T
+    expected = int((similar >= least).sum())
+    nearest = np.sort(similar, axis=1)[:, -NEAREST:][:, :1]
+
+    def misses() -> bool:
+        near = graph.search(sample.astype(np.float32), beam)[1] >= nearest - ROUNDING
+        return (np.minimum(near.sum(axis=1), NEAREST).mean() < MIN_RECALL * NEAREST
+                or len(links_of(graph, exact, sample, least, beam)[0]) < MIN_RECALL * expected)
+
+    while DEGREE * beam < len(exact) and misses():
         beam *= 2
     return beam
 
@@ -91,13 +103,15 @@ def _query(least: float):
         nodes, group = np.unique(np.concatenate([keys, members]), return_inverse=True)
         own, other = group[:len(keys)], group[len(keys):]
         group = np.arange(len(nodes))  # nodes that the kept links connect share a number
-        counts, kept = np.zeros(len(keys), np.int64), []
+        # In its own shard, a vector's copies are known without a search.
+        counts, kept = copies.copy() if row["shard"] == row["in_shard"] else np.zeros(len(keys), np.int64), []
         for at in range(0, len(queries), BLOCK):
             query, member = links_of(graph, exact, queries[at:at + BLOCK], least, beam)
+            apart = own[at + query] != other[member]
+            query, member = query[apart], member[apart]
             np.add.at(counts, at + query, copies[member])
-            a, b = own[at + query], other[member]
-            order = np.argsort(a[a != b], kind="stable")
-            a, b = a[a != b][order], b[a != b][order]
+            order = np.argsort(query, kind="stable")
+            a, b = own[at + query][order], other[member][order]
             begins = np.flatnonzero(np.diff(a, prepend=-1))
             for node, near in zip(a[begins], np.split(b, begins[1:]) if len(a) else []):
                 apart, which = np.unique(group[near], return_index=True)

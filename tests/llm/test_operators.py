@@ -9,13 +9,14 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from natalis.llm import (
-    chat_format, host_rules, language_model, mixing, packing, queries, repeats, simhash, token_counts, toxicity,
-    vector_links,
+    chat_format, host_rules, language_model, mixing, packing, queries, repeats, simhash, small_world, token_counts,
+    toxicity, vector_links,
 )
 from natalis.llm.language_model import words_of
 
@@ -187,6 +188,25 @@ def test_vector_links(spark, shard):
     assert all(found[i].n_links == 0 and found[i].kept for i, *_ in odd)
 
 
+def test_vector_links_of_a_graph_that_finds_nothing(monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(2000, 8)).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    torn = small_world.SmallWorld(unit, [np.full((2000, small_world.DEGREE), small_world.NONE)])
+    far = rng.normal(size=(100, 8))
+    far /= np.linalg.norm(far, axis=1, keepdims=True)
+    beam = vector_links.audited_beam(torn, unit.astype(float), far, 1.1)  # no link to audit
+    assert len(vector_links.links_of(torn, unit.astype(float), far, 0.5, beam)[0]) == (far @ unit.T >= 0.5).sum()
+
+    monkeypatch.setattr(vector_links, "links_of", lambda *_: (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    keys, copies = np.arange(2000).tobytes(), np.arange(1, 2001)
+    pair = pa.table({name: [value] for name, value in {
+        "size": 8, "shard": 0, "in_shard": 0, "keys": keys, "in_keys": keys, "in_copies": copies.tobytes(),
+        "vectors": vectors.tobytes(), "in_vectors": vectors.tobytes(),
+        "layers": [links.astype(np.int32).tobytes() for links in torn.layers]}.items()})
+    assert vector_links._query(0.93)(pair).column("links").to_pylist() == copies.tolist()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (token_counts.count_tokens(none, VOCABULARY), repeats.remove_repeats(none), mixing.mix_sources(none),
