@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.llm import (
-    chat_format, host_rules, language_model, mixing, packing, repeats, simhash, token_counts, toxicity, vector_links,
+    chat_format, decontamination, host_rules, language_model, mixing, packing, repeats, simhash, token_counts, toxicity,
+    vector_links, whitening,
 )
 from natalis.sources.tables import read_table
 
@@ -117,3 +118,24 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learnt from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
     return language_model.score_texts(docs, F.crc32(docs.doc_id.cast("string")) % 7 == 2, vocabulary_path())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vector and component: the coordinates along the 16 strongest components, whitened."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return white.select(
+        "vec_id", "fit_weight", "deviation", "explained", "identity_error",
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.col("fit_weight").alias("n"), "deviation", "whitened",
+        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in ten consecutive words of a benchmark text, and these texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_test_passages(docs, read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("test_matches", lambda m: m.item_id.cast("string"))))
+    n_hit = F.aggregate("test_spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
