@@ -38,9 +38,8 @@ def anchor_items(block: Column) -> Column:
     return F.regexp_extract_all(block, F.lit(r"<li>\s*<a\b[^>]*>([^<]*)</a>(?:(?!<li>)[\s\S])*?</li>"), 1)
 
 
-def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,
-                  keep: list[str]) -> DataFrame:
-    """One row per item of the named list: ``keep`` columns, ``category`` and ``name``.
+def list_names(pages: DataFrame, html: str, list_class: str, attribute: str, keep: list[str]) -> DataFrame:
+    """One row per page: ``keep`` columns, ``category`` and ``names``, the items of the named list.
 
     Names are entity-decoded and trimmed; empty names are dropped.
     """
@@ -49,9 +48,23 @@ def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,
                              anchor_items(list_block(F.col(html), list_class)).alias("_items"))
     # Decoding, trimming and dropping empty names happen inside each page's
     # array, so no row filter refers to the Python helper (the optimizer
-    # would copy it into the filter and run it twice).  explode_outer, since
-    # an inner explode makes the optimizer repeat the array expression in a
-    # filter on its size; a page without items gives one NULL row.
+    # would copy it into the filter and run it twice).
     names = F.filter(F.transform(decode_entities_in(F.col("_items")), trim_space), lambda t: t != "")
-    items = with_list.select(*keep, "category", F.explode_outer(names).alias("name"))
+    return with_list.select(*keep, "category", names.alias("names"))
+
+
+def extract_items(pages: DataFrame, html: str, list_class: str, attribute: str,
+                  keep: list[str]) -> DataFrame:
+    """One row per item of the named list: ``keep`` columns, ``category`` and ``name``."""
+    # explode_outer, since an inner explode makes the optimizer repeat the array
+    # expression in a filter on its size; a page without items gives one NULL row.
+    items = list_names(pages, html, list_class, attribute, keep).select(
+        *keep, "category", F.explode_outer("names").alias("name"))
     return items.where(F.col("name").isNotNull())
+
+
+def items_and_page(pages: DataFrame, html: str, list_class: str, attribute: str, keep: list[str]) -> DataFrame:
+    """Like :func:`extract_items`, with one more row per page whose ``name`` is NULL."""
+    names = F.concat(F.coalesce("names", F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    return list_names(pages, html, list_class, attribute, keep).select(
+        *keep, "category", F.explode(names).alias("name"))

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions.text import category_label, name_key
-from natalis.operators.html_lists import extract_items
+from natalis.operators.html_lists import extract_items, items_and_page
 from natalis.operators.latest import latest_per_key
 from natalis.plans.classification import build_name_lookup
-from natalis.session import store
+from natalis.session import checkpoint_dir, run_path, store
+from natalis.sources.parted import PartedTable, spread
 from natalis.sources.tables import list_pages
 
 LIST_CLASS = "prenoms"
 CATEGORY_ATTRIBUTE = "data-origine"
+LIST_PARTS = 32  # of a stored table; more keep the parts of a very large one small
 
 
 def is_successful(df: DataFrame):
@@ -46,16 +48,42 @@ def quarantined_fetches(pages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def extract_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current name lists of every url; writes the lists and the quarantined fetches.
+def stored_lists(spark: SparkSession, table_dir: str, n_parts: int = LIST_PARTS) -> PartedTable:
+    """The table that keeps each url's current list; a row without a name stands for the page itself."""
+    return PartedTable(spark, table_dir, "url string, page_id bigint, fetched_at timestamp, category string, name string",
+                       spread(n_parts, "url"))
 
-    Each run writes both tables anew from the whole page store, so a rerun
-    after a stop holds each list once; a later fetch replaces an earlier one even when
-    it was stored late.  See the streaming job for the incremental form.
+
+def update_name_lists(pages: DataFrame, lists: PartedTable) -> None:
+    """Replace the stored lists of the urls that ``pages`` holds a later successful fetch of.
+
+    Only those pages are extracted.  A fetch replaces an earlier one whenever it
+    was stored, and a rerun finds nothing to do.
+    """
+    checkpoint_dir(pages.sparkSession)
+    newest = pages.where(is_successful(pages)).groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("new"))
+    seen = lists.rows().where("name IS NULL").select("url", F.struct("fetched_at", "page_id").alias("old"))
+    later = (newest.join(seen, "url", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+             .select("url", "new.*").checkpoint())
+    fetched = pages.where(is_successful(pages)).join(later, ["url", "page_id", "fetched_at"], "left_semi")
+    rows = items_and_page(fetched, "html", LIST_CLASS, CATEGORY_ATTRIBUTE, ["url", "page_id", "fetched_at"])
+    parts = lists.parts_of(later)
+    kept = lists.rows(parts).join(later, "url", "left_anti")
+    lists.replace(parts, kept.unionByName(rows.dropDuplicates(["url", "name"])))
+
+
+def extract_name_lists(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current name lists of every url: ``url, page_id, category, name``.
+
+    ``table_dir`` holds the lists stored so far, which are brought up to date;
+    without it a new table is made.  Failed and empty fetches are set aside with
+    their reason.
     """
     pages = list_pages(spark, data_dir)
     store(quarantined_fetches(pages), "list_fetch_quarantine")
-    return store(name_lists(pages), "name_lists")
+    lists = stored_lists(spark, table_dir or run_path(spark, "name_lists"))
+    update_name_lists(pages, lists)
+    return lists.rows().where("name IS NOT NULL").select("url", "page_id", "category", "name")
 
 
 def scrape_site_report(spark: SparkSession, data_dir: str) -> DataFrame:

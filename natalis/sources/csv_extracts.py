@@ -12,11 +12,12 @@ partially or silently skipped.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A NUL character never occurs in the extracts; using it as the NULL marker
@@ -92,37 +93,44 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType, namespace:
     return spark.table(qualified)
 
 
+def delivery(spark: SparkSession, path: str) -> str:
+    """What tells one delivery of a file (or folder of files) from another: names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    seen = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+                     F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return " ".join(map(str, seen))
+
+
 def load_parts(spark: SparkSession, parts: list[tuple[str, bool]], schema: T.StructType, namespace: str,
                table: str, location: str) -> DataFrame:
-    """Load parts (path, has_header) into one declared table, each exactly once.
+    """Load parts (path, has_header) into one declared table, each delivery exactly once.
 
-    Every list of parts has a folder of its own under ``location``, with a
-    partition per part and a manifest of those loaded.  A restart with the same
-    list skips finished parts and replaces a half-written one; another list
-    makes a new table, which takes the name over.
+    Every part is a partition with a folder of its own under ``location``, and a
+    manifest says which folder holds which delivery.  A restart loads only what
+    the manifest lacks.  A part that was delivered again under the same name takes
+    the place of the old one.
     """
     create_namespace(spark, namespace, os.path.dirname(location.rstrip("/")))
-    listed = hashlib.sha256("\n".join(f"{path} {header}" for path, header in parts).encode()).hexdigest()[:16]
-    folder = f"{location.rstrip('/')}/{listed}"
-    # The table is external: dropping its name leaves the files of an earlier list.
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
-    qualified = declare_table(spark, namespace, table, schema, folder, partition_by=PART_COLUMN)
-    manifest = f"{folder}_manifest"
-    done = set()
+    manifest = f"{location.rstrip('/')}_manifest"
+    done = {}
     if _exists(spark, manifest):
-        # The manifest holds one row per part, so it is small by construction.
-        done = {r[PART_COLUMN] for r in spark.read.parquet(manifest).select(PART_COLUMN).collect()}
-    for index, (path, header) in enumerate(parts, start=1):
-        part_id = f"{index:05d}"
-        if part_id in done:
-            continue
-        rows = read_csv(spark, path, schema, header)
-        rows.write.mode("overwrite").parquet(f"{folder}/{PART_COLUMN}={part_id}")
-        entry = spark.createDataFrame(
-            [(part_id, path, datetime.datetime.now(datetime.timezone.utc))],
-            f"{PART_COLUMN} string, path string, loaded_at timestamp")
-        entry.write.mode("append").parquet(manifest)
-    spark.catalog.recoverPartitions(qualified)
+        # The manifest holds one row per delivered part, so it is small by construction.
+        done = {r["delivery"]: r["folder"] for r in spark.read.parquet(manifest).collect()}
+    folders = []
+    for path, header in parts:
+        name = f"{path} {header} {delivery(spark, path)}"
+        if name not in done:
+            done[name] = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+            read_csv(spark, path, schema, header).write.parquet(done[name])
+            entry = spark.createDataFrame([(name, done[name], datetime.datetime.now(datetime.timezone.utc))],
+                                          "delivery string, folder string, loaded_at timestamp")
+            entry.coalesce(1).write.mode("append").parquet(manifest)
+        folders.append(done[name])
+    # The table is external: dropping its name leaves the files of earlier parts.
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+    qualified = declare_table(spark, namespace, table, schema, location, partition_by=PART_COLUMN)
+    for index, folder in enumerate(folders, start=1):
+        spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({PART_COLUMN} = '{index:05d}') LOCATION '{folder}'")
     return spark.table(qualified).drop(PART_COLUMN)
 
 

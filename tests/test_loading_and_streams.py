@@ -63,6 +63,20 @@ def test_regional_parts_keep_first_lines_and_load_once(spark, scratch_dir):
     assert spark.table("t_reg.regional_raw").count() == 2
 
 
+def test_parts_delivered_again_replace_the_old_rows(spark, scratch_dir):
+    header = "sexe,preusuel,annais,dpt,nombre\n"
+    p1, p2 = os.path.join(scratch_dir, "p1.csv"), os.path.join(scratch_dir, "p2.csv")
+    _write(p1, header + "1,A,1900,01,1\n")
+    _write(p2, "2,B,1901,75,3\n")
+    loc = os.path.join(scratch_dir, "db", "regional_raw")
+    load_regional_extract(spark, [p1, p2], namespace="t_again", location=loc)
+    _write(p2, "2,C,1901,75,3\n2,D,1901,75,3\n")
+    again = load_regional_extract(spark, [p1, p2], namespace="t_again", location=loc)
+    assert sorted(r.preusuel for r in again.collect()) == ["A", "C", "D"]
+    # The part that stayed the same was not loaded again.
+    assert spark.read.parquet(f"{loc}_manifest").count() == 3
+
+
 def test_stream_totals_equal_batch_totals(spark, scratch_dir):
     reg = regional_table(spark, data_dir("odd"))
     landing = os.path.join(scratch_dir, "landing")
