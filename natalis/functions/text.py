@@ -54,6 +54,21 @@ def strip_accents(c: str | Column) -> Column:
     return F.regexp_replace(F.translate(_col(c), _FOLD_SRC, _FOLD_DST), r"\p{M}+", "")
 
 
+@pandas_udf(StringType())
+def _compose(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
+def composed_name(c: str | Column) -> Column:
+    """A name without surrounding white space and with composed accents; case and accents stay.
+
+    Only texts with characters from U+0300 on can change and go to Python.
+    """
+    trimmed = trim_space(c)
+    other = F.when(trimmed.rlike(r"[^\x{0}-\x{2FF}]"), trimmed)
+    return F.coalesce(_compose(other), trimmed)
+
+
 def name_key(c: str | Column) -> Column:
     """Normalised name: trimmed, upper case and without accents.
 

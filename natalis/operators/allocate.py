@@ -7,13 +7,12 @@ the given columns.  The adjusted values then sum to ``T`` exactly and each
 is within 1 of ``n*T/S``.
 
 Picking "the first m rows of a group in a given order" must not sort a whole
-group in one task, since one group (a year) can hold a large share of the
-rows.  :func:`flag_first_n` finds the m-th row by successive histograms: per
-group and value of the first order key it counts rows (a partial aggregate),
-a running count over those distinct values shows which value holds the m-th
-row, and only rows sharing that value go on to the next key, until the
-still tied are few enough to be numbered in one task per group.  Rows before
-the threshold are selected and rows after it are not.
+group in one task, since one group (a year) can hold a large share of the rows.
+Rows with the same value have the same remainder, so a table of rows per group
+and value gives every sum, the shortfall and the remainder at which it runs out.
+Only rows at that remainder need the other columns: they are counted per value
+of the first and then of the others together, which narrows them down to copies
+of one row.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.operators.ranking import Order
-from natalis.session import checkpoint_dir
 
 _WIDE = "decimal(38,0)"
 
@@ -34,54 +32,20 @@ def _before(o: Order, key: Column, threshold: Column) -> Column:
     return (key.isNotNull() & threshold.isNull()) | (key < threshold)
 
 
-def flag_first_n(rows: DataFrame, group: str, order: list[Order], need: DataFrame, out: str) -> DataFrame:
-    """Add boolean ``out``: true for the first ``_need`` rows of each group in ``order``.
+def _running_out(counts: DataFrame, group: str, o: Order) -> DataFrame:
+    """Per group, the value of ``o`` at which ``_need`` rows are reached, and how many of its rows count.
 
-    ``need`` has one row per group with column ``_need``.  Each level counts
-    rows per value of one order key among the rows still tied.  Rows equal in
-    the whole order tuple are taken in an unspecified order.
+    ``counts`` has one row per group and value: ``_rows`` and the group's ``_need``.
     """
-    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_total"))
-    current = need.select(group, "_need")
-    thresholds = []
-    pending = rows
-    for i, o in enumerate(order):
-        hist = pending.groupBy(group, o.column).agg(F.count(F.lit(1)).alias("_cnt"))
-        w = Window.partitionBy(group).orderBy(o.sort_column()).rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-        # One row per group at most: the value holding the m-th row.
-        thr = (hist.join(F.broadcast(current), group, "inner")
-               .where((F.col("_before") < F.col("_need")) & (F.col("_need") <= F.col("_before") + F.col("_cnt")))
-               .select(group, F.col(o.column).alias(f"_t{i}"), (F.col("_need") - F.col("_before")).alias("_need")))
-        thresholds.append(thr.select(group, f"_t{i}"))
-        current = thr.select(group, "_need")
-        pending = (pending.join(F.broadcast(thr.select(group, f"_t{i}")), group, "inner")
-                   .where(F.col(o.column).eqNullSafe(F.col(f"_t{i}"))).drop(f"_t{i}"))
-
-    # One row per group: its need, its size and the threshold values.
-    plan = need.select(group, F.col("_need").alias("_need0")).join(totals, group, "left")
-    for thr in thresholds:
-        plan = plan.join(thr, group, "left")
-    plan = plan.join(current.select(group, F.col("_need").alias("_need_tie")), group, "left")
-
-    keyed = rows.join(F.broadcast(plan), group, "left")
-    tied = F.lit(True)
-    decided = F.lit(False)
-    for i, o in reversed(list(enumerate(order))):
-        key, t = F.col(o.column), F.col(f"_t{i}")
-        decided = _before(o, key, t) | (key.eqNullSafe(t) & decided)
-        tied = tied & key.eqNullSafe(t)
-    no_threshold = F.col("_t0").isNull() & F.col("_need_tie").isNull()
-    at_tie = F.coalesce(~no_threshold & tied, F.lit(False))
-    everything = F.coalesce(F.col("_need0") >= F.col("_total"), F.lit(False))
-
-    plain = keyed.where(~at_tie).withColumn(
-        out, F.when(no_threshold, everything).otherwise(F.coalesce(decided, F.lit(False))))
-    # Copies of one row per group reach this window.
-    tie_w = Window.partitionBy(group).orderBy(F.lit(1))
-    ties = keyed.where(at_tie).withColumn(out, F.row_number().over(tie_w) <= F.col("_need_tie"))
-    drop = ["_need0", "_total", "_need_tie", *[f"_t{i}" for i in range(len(order))]]
-    return plain.unionByName(ties).drop(*drop)
+    in_order = Window.partitionBy(group).orderBy(o.sort_column())
+    until = counts.withColumn("_until", F.sum("_rows").over(in_order))
+    found = until.where((F.col("_until") >= F.col("_need")) & (F.col("_until") - F.col("_rows") < F.col("_need")))
+    return found.withColumn("_need", F.col("_need") - F.col("_until") + F.col("_rows")).drop("_until", "_rows")
+
+
+def _at_hand(table: DataFrame) -> DataFrame:
+    """A table of one row per group, computed once."""
+    return F.broadcast(table.sparkSession.createDataFrame(table.collect(), table.schema))
 
 
 def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column, eligible: Column,
@@ -91,28 +55,49 @@ def allocate_to_totals(detail: DataFrame, group: str, value: str, target: Column
     ``target`` is a column of ``detail`` holding the group's target (joined
     beforehand), ``eligible`` marks groups to rescale; other rows, and groups
     without a target or whose detail sums to 0, keep ``value``.  NULL values
-    stay NULL.
+    stay NULL.  Groups are few, such as years.
     """
     n = F.col(value)
-    rows = detail.withColumn("_t", target).withColumn("_elig", eligible)
-    sums = (rows.where(F.col("_elig") & n.isNotNull())
-            .groupBy(group).agg(F.sum(n.cast("bigint")).alias("_s")))
-    rows = rows.join(F.broadcast(sums), group, "left")
-    active = F.col("_elig") & n.isNotNull() & F.col("_t").isNotNull() & (F.col("_s") > 0)
+    active = F.coalesce(eligible & n.isNotNull() & target.isNotNull(), F.lit(False))
+    # Missing values come last, also within the second key.
+    later = F.struct(*(part for c in tie_break[1:] for part in (F.col(c).isNull(), F.col(c)))) if tie_break[1:] else F.lit(0)
+    rows = detail.withColumns({"_t": target.cast("bigint"), "_active": active, "_key0": F.col(tie_break[0]), "_key1": later})
+    tie_break = ["_key0", "_key1"][:len(tie_break)]
     scaled = n.cast(_WIDE) * F.col("_t").cast(_WIDE)
-    rows = (rows.withColumn("_active", F.coalesce(active, F.lit(False)))
-            .withColumn("_base", F.when(F.col("_active"), F.call_function("div", scaled, F.col("_s").cast(_WIDE))))
-            .withColumn("_rem", F.when(F.col("_active"), (scaled % F.col("_s").cast(_WIDE)).cast("bigint"))))
-
-    # The selection below reads the active rows once per order key; they are
-    # materialised once (a reliable checkpoint in the shared checkpoint
-    # folder) so the scans and joins above are neither repeated nor replanned.
-    checkpoint_dir(detail.sparkSession)
-    act = rows.where(F.col("_active")).checkpoint()
-    short = act.groupBy(group).agg((F.first("_t").cast("bigint") - F.sum("_base").cast("bigint")).alias("_need"))
-    order = [Order("_rem", True), *[Order(c, False) for c in tie_break]]
-    flagged = flag_first_n(act, group, order, short, "_bonus")
-    adjusted = flagged.withColumn(out, F.col("_base").cast("bigint") + F.col("_bonus").cast("bigint"))
-    kept = rows.where(~F.col("_active")).withColumn(out, n.cast("bigint"))
+    base = F.call_function("div", scaled, F.col("_s").cast(_WIDE)).cast("bigint")
+    rest = (scaled % F.col("_s").cast(_WIDE)).cast("bigint")
+
+    whole = Window.partitionBy(group)
+    values = (rows.where("_active").groupBy(group, value, "_t").agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_s", F.sum(n.cast("bigint") * F.col("_rows")).over(whole)).where("_s > 0")
+              .withColumn("_need", F.col("_t") - F.sum(base * F.col("_rows")).over(whole)))
+    per_rest = values.groupBy(group, "_s", "_need", rest.alias("_rest")).agg(F.sum("_rows").alias("_rows"))
+    # A group without a shortfall has no threshold: none of its rows gets a unit.
+    sums = values.select(group, "_s").distinct()
+    found = _running_out(per_rest, group, Order("_rest", True)).select(group, F.col("_rest").alias("_at_rest"), "_need")
+    plan = _at_hand(sums.join(found, group, "left"))
+
+    for i, column in enumerate(tie_break):
+        tied = rows.where("_active").join(plan, group).where(rest == F.col("_at_rest"))
+        for j, earlier in enumerate(tie_break[:i]):
+            tied = tied.where(F.col(earlier).eqNullSafe(F.col(f"_at{j}")))
+        counts = tied.groupBy(group, column, "_need").agg(F.count(F.lit(1)).alias("_rows"))
+        at = _running_out(counts, group, Order(column, False)).select(group, F.col(column).alias(f"_at{i}"), "_need")
+        plan = _at_hand(plan.drop("_need").join(at, group, "left"))
+
+    keyed = rows.join(plan, group, "left").withColumn("_active", F.col("_active") & F.col("_s").isNotNull())
+    tied, ahead = F.lit(True), F.lit(False)
+    for i, column in reversed(list(enumerate(tie_break))):
+        key, at = F.col(column), F.col(f"_at{i}")
+        ahead = _before(Order(column, False), key, at) | (key.eqNullSafe(at) & ahead)
+        tied = tied & key.eqNullSafe(at)
+    at_rest = rest == F.col("_at_rest")
+    unit = F.coalesce((rest > F.col("_at_rest")) | (at_rest & ahead), F.lit(False))
+    last = F.coalesce(F.col("_active") & at_rest & tied, F.lit(False))
     cols = [*detail.columns, out]
-    return adjusted.select(*cols).unionByName(kept.select(*cols))
+    plain = keyed.where(~last).withColumn(
+        out, F.when(F.col("_active"), base + unit.cast("bigint")).otherwise(n.cast("bigint"))).select(*cols)
+    # Copies of one row per group reach this window.
+    copy = F.row_number().over(Window.partitionBy(group).orderBy(F.lit(1)))
+    copies = keyed.where(last).withColumn(out, base + (copy <= F.col("_need")).cast("bigint")).select(*cols)
+    return plain.unionByName(copies)
