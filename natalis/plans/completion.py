@@ -60,8 +60,10 @@ def completed_regional(reg: DataFrame, nat: DataFrame) -> DataFrame:
 
     # Names with more regional than national births come down to the latter.
     # National cells join by a union, since sex and name may be missing.
-    both = (known.withColumn("national", F.lit(0).cast("bigint"))
-            .unionByName(names.select(*NAME, F.lit(None).cast("string").alias("dpt"), F.lit(0).cast("bigint").alias("births"), "national"))
+    zero = F.lit(0).cast("bigint")
+    both = (known.withColumns({"national": zero, "is_cell": F.lit(True)})
+            .unionByName(names.select(*NAME, F.lit(None).cast("string").alias("dpt"), zero.alias("births"), "national",
+                                      F.lit(False).alias("is_cell")))
             .join(F.broadcast(years.select("annais")), "annais"))
     name = Window.partitionBy(*NAME)
     sums = both.withColumns({"national": F.sum("national").over(name), "regional": F.sum("births").over(name)})
@@ -69,10 +71,10 @@ def completed_regional(reg: DataFrame, nat: DataFrame) -> DataFrame:
         scale_to("births", F.col("national"), NAME, "dpt"))
     start = sums.withColumn("start", scaled).checkpoint()
 
-    # A row without a department stands for the national cell: what it lacks is the name's row total.
-    missing = start.where("dpt IS NULL AND national > regional").select(
+    # The row that is no regional cell stands for the name in the whole country.
+    missing = start.where("NOT is_cell AND national > regional").select(
         *NAME, (F.col("national") - F.col("regional")).alias("total"))
-    departments = start.where("dpt IS NOT NULL").groupBy("annais", "dpt").agg(F.sum("start").alias("now"))
+    departments = start.where("is_cell").groupBy("annais", "dpt").agg(F.sum("start").alias("now"))
     targets = departments.join(F.broadcast(years), "annais").withColumn(
         "target", scale_to("now", F.col("year_births"), ["annais"], "dpt"))
     lacking = targets.where("target IS NOT NULL").select("annais", "dpt", (F.col("target") - F.col("now")).alias("total"))
@@ -80,8 +82,9 @@ def completed_regional(reg: DataFrame, nat: DataFrame) -> DataFrame:
     missing = missing.join(F.broadcast(lacking.select("annais").distinct()), "annais")
     gains = share_margins(missing, ["sexe", "preusuel"], lacking, "dpt", "annais")
 
-    births = start.where("dpt IS NOT NULL").select(*NAME, "dpt", F.col("births").alias("regional_births"), F.col("start").alias("births"))
-    filled = births.unionByName(gains.select(*NAME, "dpt", F.lit(0).cast("bigint").alias("regional_births"), F.col("share").alias("births")))
+    births = start.where("is_cell").select(
+        *NAME, "dpt", F.col("births").alias("regional_births"), F.col("start").alias("births"))
+    filled = births.unionByName(gains.select(*NAME, "dpt", zero.alias("regional_births"), F.col("share").alias("births")))
     completed = filled.groupBy("annais", "dpt", "sexe", "preusuel").agg(
         F.sum("regional_births").alias("regional_births"), F.sum("births").alias("births"))
     return completed.unionByName(kept).where("births > 0")

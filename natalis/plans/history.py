@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalis.functions.text import category_label, name_key
 from natalis.operators.lookup import CONFLICT, MISSING
+from natalis.operators.piecewise import fit_line, straight_pieces
 from natalis.operators.stats import share_of_total
+from natalis.plans.classification import classified_sums
 from natalis.plans.clean import clean_rows
+from natalis.session import checkpoint_dir
 from natalis.sources.tables import name_sheet
 
 
@@ -64,3 +69,28 @@ def classification_history(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))))
     out = share_of_total(months.where("n_keys > 0"), ["month"], "births", digits=None)
     return out.select("month", "category", F.col("births").cast("bigint"), "share", F.col("n_names").cast("bigint"))
+
+
+def origin_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight pieces of each category's share of births over the years, with the line's ends.
+
+    The evolution chart has one point per calendar year, so one small task per
+    category finds the best cuts.
+    """
+    checkpoint_dir(spark)
+    per = (classified_sums(spark, data_dir, "annee").where("annee IS NOT NULL").groupBy("annee", "category")
+           .agg(F.sum(F.coalesce("nombre", F.lit(0))).cast("bigint").alias("births")).checkpoint())
+    totals = {r["annee"]: r["births"] for r in per.groupBy("annee").agg(F.sum("births").alias("births")).collect()}
+    years = np.array(sorted(year for year, births in totals.items() if births))
+    year_births = np.array([totals[year] for year in years.tolist()], float)
+
+    def cut(chart: pd.DataFrame) -> pd.DataFrame:
+        share = chart.set_index("annee")["births"].reindex(years, fill_value=0).to_numpy() / year_births
+        rows = []
+        for number, (i, j) in enumerate(straight_pieces(years.astype(float), share), start=1):
+            start, end, _ = fit_line(years[i:j + 1].astype(float), share[i:j + 1])
+            rows.append((chart["category"].iloc[0], number, years[i], years[j], round(start, 6), round(end, 6)))
+        return pd.DataFrame(rows, columns=["category", "piece_no", "first_year", "last_year", "start_share", "end_share"])
+
+    return per.groupBy("category").applyInPandas(
+        cut, "category string, piece_no int, first_year int, last_year int, start_share double, end_share double")
