@@ -94,7 +94,7 @@ def _toxicity_held_out() -> Column:
 def toxicity_examples(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``text, label`` of the labelled documents to learn from; a third of the ids is held out."""
     labels = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    return toxicity.choose_examples(docs, labels.select("doc_id", F.col("toxic").alias("label")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

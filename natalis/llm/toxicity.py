@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 PREFIXES = (4, 5, 6)
 LETTERS = re.compile(r"[^\W\d_]+")
 SPAN = 50  # tokens of a training sequence
+MAX_EXAMPLES = 12_000  # labelled documents to learn from
 
 
 def token_features(word: str) -> list[str]:
@@ -226,6 +227,17 @@ def toxic_spans(text: str, chances: np.ndarray, limit: float = 0.5) -> list[dict
     return spans
 
 
+def choose_examples(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_EXAMPLES) -> DataFrame:
+    """``text, label`` of at most ``max_rows`` labelled documents, chosen by a hash of the id.
+
+    ``labels`` has ``doc_id`` and ``label``.  The choice needs no text, and as it is
+    small, the documents are read where they lie: only chosen texts are moved.
+    """
+    chosen = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+              .orderBy(F.xxhash64("doc_id", "label"), "doc_id", "label").limit(max_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
 def labelled_sample(labelled: DataFrame, max_rows: int) -> tuple[Iterable[str], np.ndarray]:
     """Texts and labels of at most ``max_rows`` labelled documents, chosen by a hash of the text."""
     rows = (labelled.where("label IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "label")
@@ -233,7 +245,7 @@ def labelled_sample(labelled: DataFrame, max_rows: int) -> tuple[Iterable[str],
     return (text.as_py() for text in rows.column("text")), rows.column("label").to_numpy().astype(float)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_rows: int = 12_000, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_rows: int = MAX_EXAMPLES, threshold: float = 0.7) -> DataFrame:
     """Every document with ``score, predicted, spans`` beside its given columns.
 
     ``labelled`` has ``text`` and ``label`` (1: toxic); at most ``max_rows`` of
