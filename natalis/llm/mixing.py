@@ -55,7 +55,7 @@ def _size(text: str = "text"):
 
 def _boundaries(sized: DataFrame, open_: DataFrame, shift: int) -> list:
     """Per source, the ticket range in which its budget runs out, one level finer."""
-    ranges = (sized.join(open_, sized.source.eqNullSafe(open_.in_source)
+    ranges = (sized.join(F.broadcast(open_), sized.source.eqNullSafe(open_.in_source)
                          & (F.shiftright("ticket", shift + LEVEL_BITS) == F.col("prefix")))
               .groupBy("in_source", "rest", F.shiftright("ticket", shift).alias("range"))
               .agg(F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("docs")))
@@ -118,5 +118,6 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
         F.col("target").alias("mix_target"), F.col("whole").alias("mix_whole"),
         F.col("threshold").alias("mix_threshold"))
     taken = F.col("mix_whole") + (_ticket() < F.col("mix_threshold")).cast("long")
-    return (docs.join(table, docs.source.eqNullSafe(table.mix_source)).withColumn("mix_size", _size())
+    # A row per source, as the weights have: documents meet their threshold without moving.
+    return (docs.withColumn("mix_size", _size()).join(F.broadcast(table), docs.source.eqNullSafe(table.mix_source))
             .withColumn("mix_copies", taken).drop("mix_source", "mix_whole", "mix_threshold"))
