@@ -7,7 +7,8 @@ end in one array, and a mask keeps a token from seeing the text before its own.
 
 The next subword is predicted in two steps, its class and its place in the
 class, so that the probabilities of all subwords add up to one without
-computing them all.
+computing them all.  Subwords that begin a word have classes of their own, whose
+part of the probability says how likely the word before them has ended.
 """
 
 from __future__ import annotations
@@ -40,20 +41,21 @@ class Attention:
     """Parameters by name; each is an array of single precision."""
 
     parameters: dict[str, np.ndarray]
+    word_classes: int  # so many classes, the first, hold the subwords that begin a word
 
     @staticmethod
-    def fresh(frequencies: np.ndarray, seed: int = 0) -> Attention:
-        """Random weights; the output starts at the frequencies of the slots."""
+    def fresh(frequencies: np.ndarray, word_classes: int, seed: int = 0) -> Attention:
+        """Random weights; the output starts at the frequencies of the slots, -1 for one that is not used."""
         rng = np.random.default_rng(seed)
         normal = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[-2]), shape)
-        rate = (frequencies + 1).reshape(CLASSES, MEMBERS)
+        rate = np.maximum(frequencies + 1, 1e-9).reshape(CLASSES, MEMBERS)
         distance = np.zeros((HEADS, 2 * STRIDE))
         distance[0] = -np.arange(2 * STRIDE)  # one head begins by looking at the nearest subwords
         return Attention({name: value.astype(np.float32) for name, value in {
             "embedding": rng.normal(0, 1, (SLOTS, WIDTH)), "query": normal(WIDTH, WIDTH) / 4, "key": normal(WIDTH, WIDTH),
             "value": normal(WIDTH, WIDTH), "distance": distance, "mix": normal(2 * WIDTH, HIDDEN), "mix_bias": np.zeros(HIDDEN),
             "class": normal(HIDDEN, CLASSES) / 4, "class_bias": np.log(rate.sum(axis=1)),
-            "member": normal(CLASSES, HIDDEN, MEMBERS) / 4, "member_bias": np.log(rate)}.items()})
+            "member": normal(CLASSES, HIDDEN, MEMBERS) / 4, "member_bias": np.log(rate)}.items()}, word_classes)
 
     def _attend(self, slots: np.ndarray, depth: np.ndarray) -> dict[str, np.ndarray]:
         """Hidden states and what leads to them; ``depth`` counts the tokens before each in its text."""
@@ -77,7 +79,10 @@ class Attention:
         return {"queries": queries, "keys": keys, "values": values, "weights": weights, "context": context, "hidden": hidden}
 
     def log10(self, slots: np.ndarray, depth: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """Log probability of the slot that follows each position; lengths are a multiple of ``STRIDE``."""
+        """Log probabilities at each position: of the slot that follows, and of any that begins a word.
+
+        The number of positions is a multiple of ``STRIDE``.
+        """
         p = self.parameters
         kind, place = np.divmod(following.astype(np.uint16), np.uint16(MEMBERS))
         order = np.argsort(kind.astype(np.uint8), kind="stable")
@@ -88,15 +93,16 @@ class Attention:
         logits += p["class_bias"]
         chosen[0] = logits[np.arange(len(order)), kind[order]]
         sums[0] = np.exp(logits, out=logits).sum(axis=1)
+        begins = logits[:, :self.word_classes].sum(axis=1) / sums[0]
         for c in range(CLASSES):
             own = slice(bounds[c], bounds[c + 1])
             logits = hidden[own] @ p["member"][c]
             logits += p["member_bias"][c]
             chosen[1, own] = logits[np.arange(len(logits)), place[own]]
             sums[1, own] = np.exp(logits, out=logits).sum(axis=1)
-        result = np.empty(len(order), np.float32)
-        result[order] = (chosen - np.log(sums)).sum(axis=0) / np.float32(np.log(10))
-        return result
+        result = np.empty((2, len(order)), np.float32)
+        result[:, order] = (chosen - np.log(sums)).sum(axis=0), np.log(begins)
+        return result / np.float32(np.log(10))
 
     def slopes(self, slots: np.ndarray, depth: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log probability for every parameter."""
@@ -105,11 +111,13 @@ class Attention:
         kind, place = np.divmod(following, MEMBERS)
         missing = -_softmax(hidden @ p["class"] + p["class_bias"])
         missing[np.arange(n), kind] += 1
+        order = np.argsort(kind.astype(np.uint8), kind="stable")
+        bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         out["class"], out["class_bias"] = hidden.T @ missing, missing.sum(axis=0)
         back = missing @ p["class"].T
         out["member"], out["member_bias"] = np.zeros_like(p["member"]), np.zeros_like(p["member_bias"])
         for c in range(CLASSES):
-            own = np.flatnonzero(kind == c)
+            own = order[bounds[c]:bounds[c + 1]]
             missing = -_softmax(hidden[own] @ p["member"][c] + p["member_bias"][c])
             missing[np.arange(len(own)), place[own]] += 1
             out["member"][c], out["member_bias"][c] = hidden[own].T @ missing, missing.sum(axis=0)
@@ -147,8 +155,8 @@ class Attention:
 class Trainer:
     """Fits a model by gradient steps of adapted size (Adam), and can go on from the mean of several trainers."""
 
-    def __init__(self, frequencies: np.ndarray, seed: int = 0):
-        self.model, self.steps = Attention.fresh(frequencies, seed), 0.0
+    def __init__(self, frequencies: np.ndarray, word_classes: int, seed: int = 0):
+        self.model, self.steps = Attention.fresh(frequencies, word_classes, seed), 0.0
         self.first, self.second = ({name: np.zeros_like(value) for name, value in self.model.parameters.items()} for _ in range(2))
 
     def learn(self, slots: np.ndarray, depth: np.ndarray, following: np.ndarray, rng: np.random.Generator,

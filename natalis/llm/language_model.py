@@ -2,9 +2,10 @@
 
 A text is a sequence of lower-cased words and an end.  The probability of a word
 is the mean of two: what a causal self-attention model, which sees the subwords
-before it, gives its subwords, and how often the word occurs in all training
-texts.  The first knows the context and can spell new words; the second knows
-rare words that a small model forgets.
+before it, gives its subwords and the end of the word after them, and the word's
+share of all training texts.  The first knows the context and can spell new
+words; the second knows rare words that a small model forgets.  Over all possible
+next words, neither adds up to more than one.
 
 The attention model learns from every subword of the training texts.  Each task
 fits it to its own texts, and after each pass all go on from the mean of what
@@ -21,6 +22,7 @@ import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.attention import SLOTS, STRIDE, Attention, Trainer
+from natalis.llm.attention import MEMBERS, SLOTS, STRIDE, Attention, Trainer
 from natalis.llm.encoding import TextEncoder, shared_encoder
 from natalis.llm.words import CACHE_ENTRIES, WordHashes, pack_numbers, unpack_numbers, utf8
 from natalis.session import checkpoint_dir
@@ -41,23 +43,57 @@ SLICE = 1 << 12  # numbers of the model that are averaged together
 BLOCK_WORDS = 1 << 19
 PART_BYTES = 1 << 25  # of text whose words share a range of hashes
 END = b" "  # no word holds a space
-END_SLOT, RARE_SLOT = 0, 1
+END_SLOT, RARE_SLOT = 0, 1  # RARE_SLOT: rare subwords that begin a word
+TEAM = 256  # tasks whose models are averaged first
 LEAST = -300.0  # a smaller probability adds nothing to that of the counts
 
 
-class Subwords(dict):
-    """The slots of each word's subwords in the model, packed; filled as words are seen.
+def begins_word(encoder: TextEncoder) -> np.ndarray:
+    """Whether each subword starts with a space, as every word's first one does and no other."""
+    encoding = encoder.encoding
+    known = {*encoding.token_byte_values(), *(s.encode() for s in encoding.special_tokens_set)}
+    starts = np.zeros(encoding.n_vocab, bool)
+    starts[[encoding.encode_single_token(token) for token in known if token.startswith(b" ")]] = True
+    return starts
+
 
-    The most frequent subwords have slots of their own, and the others share
-    one, within which they are equally likely.
+@dataclass
+class Slots:
+    """The model's slot of every subword, for frequent ones a slot of their own.
+
+    The end of a text and subwords that begin a word come first and fill whole
+    classes; one slot of either kind stands for the rare ones, which are equally
+    likely within it.
     """
 
-    def __init__(self, encoder: TextEncoder, frequent: np.ndarray):
+    of: np.ndarray
+    word_classes: int
+    frequencies: np.ndarray  # per slot, -1 where it is not used
+    rare: dict[int, float]  # log number of the subwords that share a slot
+
+    @staticmethod
+    def assign(counts: np.ndarray, starts: np.ndarray, ends: int) -> Slots:
+        frequent = np.argsort(-counts, kind="stable")[:SLOTS - MEMBERS - 3]
+        frequent = np.sort(frequent[counts[frequent] > 0])
+        own = np.isin(np.arange(len(counts)), frequent)
+        first, later = frequent[starts[frequent]], frequent[~starts[frequent]]
+        classes = -(-(len(first) + 2) // MEMBERS)
+        rare_later = classes * MEMBERS
+        of = np.where(starts, RARE_SLOT, rare_later).astype(np.uint16)
+        of[first], of[later] = np.arange(2, 2 + len(first)), np.arange(rare_later + 1, rare_later + 1 + len(later))
+        frequencies = np.full(SLOTS, -1, np.int64)
+        frequencies[[END_SLOT, RARE_SLOT, rare_later]] = ends, counts[starts & ~own].sum(), counts[~starts & ~own].sum()
+        frequencies[of[frequent]] = counts[frequent]
+        return Slots(of, classes, frequencies, {slot: math.log10(max(1, (kind & ~own).sum()))
+                                                for slot, kind in ((RARE_SLOT, starts), (rare_later, ~starts))})
+
+
+class Subwords(dict):
+    """The slots of each word's subwords in the model, packed; filled as words are seen."""
+
+    def __init__(self, encoder: TextEncoder, slots: Slots):
         super().__init__({END: np.uint16([END_SLOT]).tobytes()})
-        types = encoder.encoding.n_vocab
-        self.encoder, self.slot_of = encoder, np.full(types, RARE_SLOT, np.uint16)
-        self.slot_of[frequent] = np.arange(2, 2 + len(frequent))
-        self.rare = math.log10(max(1, types - len(frequent)))
+        self.encoder, self.slot_of = encoder, slots.of
 
     def __missing__(self, word: bytes) -> bytes:
         ids = np.frombuffer(self.encoder.encode_part(" " + word.decode()), np.uint32)
@@ -92,14 +128,31 @@ def model_input(slots: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def subword_scores(model: Attention, slots: np.ndarray, lengths: np.ndarray, chunk: int = 1 << 15) -> np.ndarray:
-    """Log probability of every token of texts that lie end to end."""
+    """Log probabilities, for every token of texts that lie end to end, of the token and of any that begins a word."""
     before, depth, following, at = model_input(slots, lengths)
-    scores = np.empty(len(before), np.float32)
+    scores = np.empty((2, len(before)), np.float32)
     for start in range(0, len(before), chunk):
         first = max(0, start - STRIDE)  # the half window before the chunk is context
         part = slice(first, start + chunk)
-        scores[start:start + chunk] = model.log10(before[part], depth[part], following[part])[start - first:]
-    return scores[at]
+        scores[:, start:start + chunk] = model.log10(before[part], depth[part], following[part])[:, start - first:]
+    return scores[:, at]
+
+
+def word_scores(model: Attention, slots: Slots, subwords: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Log probability of every word of texts that lie end to end, given the words before it.
+
+    ``sizes`` counts the subwords of each word and ``lengths`` the words of each
+    text, its end included.  A word is known to begin, and after its subwords
+    another has to begin, or it would be a longer word.
+    """
+    begins, ends = np.cumsum(sizes) - sizes, np.cumsum(lengths)
+    scores, begin = subword_scores(model, subwords, np.add.reduceat(sizes, ends - lengths))
+    for slot, number in slots.rare.items():
+        scores -= np.float32(number) * (subwords == slot)
+    begin = begin[begins]
+    after = np.append(begin[1:], np.float32(0))
+    after[ends - 1] = 0  # nothing follows the end of a text
+    return np.add.reduceat(scores, begins) - begin + after
 
 
 def _count_subwords(texts: DataFrame, vocabulary: str) -> tuple[np.ndarray, int, int]:
@@ -137,29 +190,32 @@ def _count_subwords(texts: DataFrame, vocabulary: str) -> tuple[np.ndarray, int,
     return counts, *(int(column[0]) if len(column) else 0 for column in (n, tasks))
 
 
+LEARNT = "slice int, team int, task int, tokens long, numbers binary"
+
+
 def _average(rows: pa.Table) -> pa.Table:
-    """The mean of one slice of what the tasks learnt, by the subwords they learnt from."""
+    """The mean of one slice of what some tasks learnt, by the subwords they learnt from."""
     rows = rows.sort_by("task")  # sums of fractions depend on their order
     numbers = np.stack([np.frombuffer(n, np.float32) for n in rows.column("numbers").to_pylist()])
-    mean = np.average(numbers, axis=0, weights=rows.column("tokens").to_numpy())
-    return pa.table({"slice": rows.column("slice")[:1], "numbers": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+    tokens = rows.column("tokens").to_numpy()
+    mean = np.average(numbers, axis=0, weights=tokens).astype(np.float32)
+    return pa.table({**{name: rows.column(name)[:1] for name in ("slice", "team", "task")},
+                     "tokens": [int(tokens.sum())], "numbers": pa.array([mean.tobytes()], pa.binary())})
 
 
-def fit_model(texts: DataFrame, vocabulary: str) -> tuple[Attention, np.ndarray]:
-    """The attention model, learnt from whole texts, and the subwords that have slots of their own."""
+def fit_model(texts: DataFrame, vocabulary: str) -> tuple[Attention, Slots]:
+    """The attention model, learnt from whole texts, and its slots."""
     counts, ends, tasks = _count_subwords(texts, vocabulary)
-    frequent = np.argsort(-counts, kind="stable")[:SLOTS - 2]
-    frequent = np.sort(frequent[counts[frequent] > 0])
-    frequencies = np.zeros(SLOTS, np.int64)
-    frequencies[2:2 + len(frequent)] = counts[frequent]
-    frequencies[[END_SLOT, RARE_SLOT]] = ends, counts.sum() - counts[frequent].sum()
-    trainer = Trainer(frequencies)
+    slots = Slots.assign(counts, begins_word(shared_encoder(vocabulary)), ends)
+    trainer, total = Trainer(slots.frequencies, slots.word_classes), counts.sum() + ends
     for done in range(PASSES if tasks else 0):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, frequent, trainer))
-        learnt = texts.mapInArrow(_learn(shared, done, frequencies.sum() / tasks), "slice int, task int, tokens long, numbers binary")
-        slices = learnt.groupBy("slice").applyInArrow(_average, "slice int, numbers binary").toArrow().sort_by("slice")
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, slots, trainer))
+        learnt = texts.mapInArrow(_learn(shared, done, total / tasks), LEARNT)
+        # Teams of tasks first, so that no slice of the model is gathered from all tasks at once.
+        teams = learnt.groupBy("slice", "team").applyInArrow(_average, LEARNT)
+        slices = teams.groupBy("slice").applyInArrow(_average, LEARNT).toArrow().sort_by("slice")
         trainer.resume(np.frombuffer(b"".join(slices.column("numbers").to_pylist()), np.float32))
-    return trainer.model, frequent
+    return trainer.model, slots
 
 
 def _learn(shared: Broadcast, done: int, expected: float):
@@ -168,8 +224,8 @@ def _learn(shared: Broadcast, done: int, expected: float):
         return max(LEAST_PACE, 1 - (done + min(1, seen / expected)) / PASSES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, frequent, trainer = shared.value
-        subwords, trainer, task = Subwords(shared_encoder(vocabulary), frequent), copy.deepcopy(trainer), TaskContext.get().partitionId()
+        vocabulary, slots, trainer = shared.value
+        subwords, trainer, task = Subwords(shared_encoder(vocabulary), slots), copy.deepcopy(trainer), TaskContext.get().partitionId()
         rng, parts, size, seen = np.random.default_rng([done, task]), [], 0, 0
 
         def learn() -> None:
@@ -189,9 +245,10 @@ def _learn(shared: Broadcast, done: int, expected: float):
             numbers = trainer.numbers()
             slices = [numbers[at:at + SLICE].tobytes() for at in range(0, len(numbers), SLICE)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(slices)), pa.int32()), pa.array([task] * len(slices), pa.int32()),
+                [pa.array(range(len(slices)), pa.int32()), pa.array([task // TEAM] * len(slices), pa.int32()),
+                 pa.array([task] * len(slices), pa.int32()),
                  pa.array([seen + size] * len(slices), pa.int64()), pa.array(slices, pa.binary())],
-                names=["slice", "task", "tokens", "numbers"])
+                names=["slice", "team", "task", "tokens", "numbers"])
     return run
 
 
@@ -221,7 +278,7 @@ def _score_block(tokens: int, types: int, share: float):
         begins = np.cumsum(lengths) - lengths
         base = (np.log10(counts + 1) - math.log10(tokens + types + 1))[codes]
         context = unpack("scores", np.float16).astype(np.float64)
-        mixed = np.log10(share * 10 ** context + (1 - share) * 10 ** base)
+        mixed = np.log10(share * 10 ** context + (1 - share) * counts[codes] / max(1, tokens))
         return pa.table({
             "doc_id": block.column("doc_ids")[0].values, "held_out": block.column("held_out")[0].values, "n_tokens": lengths,
             "n_known": np.add.reduceat((counts > 0)[codes].astype(np.int64), begins),
@@ -250,18 +307,14 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, share: float
     shared = spark.sparkContext.broadcast((vocabulary, *learnt))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model, frequent = shared.value
-        subwords, hasher, number = Subwords(shared_encoder(vocabulary), frequent), WordHashes(), 0
+        vocabulary, model, slots = shared.value
+        subwords, hasher, number = Subwords(shared_encoder(vocabulary), slots), WordHashes(), 0
 
         def block(ids: list, held: list, texts: list[list[bytes]]) -> pa.RecordBatch:
             words = [word for text in texts for word in text]
             lengths = np.array([len(text) for text in texts], np.int64)
-            slots, sizes = subwords.of(words)
-            begins = np.cumsum(sizes) - sizes
-            ends = np.cumsum(lengths)
-            scores = subword_scores(model, slots, np.add.reduceat(sizes, ends - lengths))
-            scores -= np.float32(subwords.rare) * (slots == RARE_SLOT)
-            scores = np.maximum(np.add.reduceat(scores, begins), LEAST).astype(np.float16)
+            scores = word_scores(model, slots, *subwords.of(words), lengths)
+            scores = np.maximum(scores, LEAST).astype(np.float16)
             different, codes = np.unique(hasher.of(words), return_inverse=True)
             counts = np.bincount(codes, np.repeat(~np.array(held), lengths), len(different)).astype(np.int64)
             bounds = np.searchsorted(_range_of(different, parts), np.arange(parts + 1))

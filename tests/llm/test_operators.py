@@ -135,6 +135,23 @@ def test_language_model_learns_whole_texts(spark):
     assert late.score > late.base_score - 0.1 * late.n_tokens  # a model that never saw these words halves each probability
 
 
+def test_next_words_share_one_probability(spark):
+    stems = ["play", "stay", "walk", "talk", "sort"]
+    words = [stem + end for stem in stems for end in ("", "s", "ed", "ing", "er", "ings")]
+    texts = spark.createDataFrame([(" ".join(words[(7 * i + j * j) % 30] for j in range(60)),) for i in range(60)], "text string")
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    model, slots = language_model.fit_model(texts, vocabulary)
+    subwords = language_model.Subwords(language_model.shared_encoder(vocabulary), slots)
+    for before in (["play"], ["talks", "walk"], []):
+        total = 0.0
+        for word in [*words, "pl", "w", "unseen", None]:
+            text = [w.encode() for w in [*before, *([word] if word else [])]] + [language_model.END]
+            scores = language_model.word_scores(model, slots, *subwords.of(text), np.array([len(text)]))
+            total += 10.0 ** scores[len(before)]
+        assert 0.5 < total <= 1.0001
+
+
 def test_host_rules(docs):
     judged = host_rules.apply_host_rules(docs).collect()
     assert len(judged) == len(TEXTS)

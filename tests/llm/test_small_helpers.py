@@ -58,8 +58,10 @@ def test_attention_gives_probabilities_and_true_slopes():
     rng = np.random.default_rng(0)
     slots, following = rng.integers(0, attention.SLOTS, (2, 4 * attention.STRIDE))
     depth = np.arange(len(slots)) % 20
-    model = attention.Attention.fresh(np.ones(attention.SLOTS))
-    every = sum(10.0 ** model.log10(slots, depth, np.full_like(following, s)) for s in range(attention.SLOTS))
+    model = attention.Attention.fresh(np.ones(attention.SLOTS), 20)
+    chances = [10.0 ** model.log10(slots, depth, np.full_like(following, s)) for s in range(attention.SLOTS)]
+    every = sum(c[0] for c in chances)
+    assert np.allclose(sum(c[0] for c in chances[:20 * attention.MEMBERS]), chances[0][1], atol=1e-4)
     assert np.allclose(every, 1, atol=1e-3)
     slopes = model.slopes(slots, depth, following)
     for name, at in (("query", (3, 4)), ("value", (1, 2)), ("mix", (40, 7)), ("class_bias", (5,))):
@@ -67,20 +69,20 @@ def test_attention_gives_probabilities_and_true_slopes():
         before = weight[at]
         for step in (0.02, -0.02):
             weight[at] = before + step
-            values.append(model.log10(slots, depth, following).astype(float).mean() * np.log(10))
+            values.append(model.log10(slots, depth, following)[0].astype(float).mean() * np.log(10))
         weight[at] = before
         assert slopes[name][at] == pytest.approx((values[0] - values[1]) / 0.04, rel=0.1, abs=3e-4)
 
 
 def test_attention_sees_neither_later_nor_other_texts():
-    model = attention.Attention.fresh(np.ones(attention.SLOTS))
+    model = attention.Attention.fresh(np.ones(attention.SLOTS), 20)
     slots = np.arange(4 * attention.STRIDE)
     depth = np.where(slots < 20, slots, slots - 20)
-    before = model.log10(slots, depth, slots)
+    before = model.log10(slots, depth, slots)[0]
     changed = slots.copy()
     changed[:20] += 500
     changed[-1] += 500
-    after = model.log10(changed, depth, slots)
+    after = model.log10(changed, depth, slots)[0]
     assert np.allclose(before[20:-1], after[20:-1], atol=1e-5) and not np.allclose(before[:20], after[:20])
 
 
