@@ -18,6 +18,7 @@ those the task reads, so a passage on every page costs one entry a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from natalis.session import checkpoint_dir
 # Suffixes of a subtree, and words a task reads before it sends them on.
 SUBTREE_SUFFIXES = 2_000_000
 BLOCK_WORDS = 1_000_000
+SENT_ROWS = 16  # subtrees of a block that are handed over together
 # Words of the documents whose repeats are merged together.
 GROUP_WORDS = 8_000_000
 # A word with more than this share of all words does not end a prefix.
@@ -102,13 +104,14 @@ def split_suffixes(docs: list[tuple[int, int, np.ndarray]], frequent: np.ndarray
     sizes = np.array([len(words) for *_, words in docs], np.int64)
     hashes = np.concatenate([np.zeros(0, np.uint64), *(words for *_, words in docs)])
     ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(docs)), sizes)
-    at = np.arange(max(0, len(hashes) - length + 1))
+    owner = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+    at = np.arange(max(0, len(hashes) - length + 1), dtype=np.int32)
     at = at[owner[at] == owner[at + length - 1]] if len(at) else at
     labels = sequence_labels(hashes, length)[at]
     prefixes = prefix_labels(hashes, frequent, length)[at]
     ids, keys = (np.array([doc[k] for doc in docs], np.int64)[owner[at]] for k in (0, 1))
-    starts = at - (ends - sizes)[owner[at]]
+    starts = (at - (ends - sizes)[owner[at]]).astype(np.uint32)
+    del hashes, owner, at  # a block is large, and its rows are made while it is held
     known = _first_places(labels, ids) < ids
     yield from _send((prefixes[~known] % np.uint64(subtrees)).astype(np.int64), labels[~known], ids[~known],
                      keys[~known], starts[~known])
@@ -208,10 +211,10 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
         hasher, schema = WordHashes(), ["subtree", "n", "labels", "ids", "keys", "counts", "starts"]
         kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
 
-        def sent(block):
-            rows = list(split_suffixes(block, frequent, length, subtrees))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names=schema)
+        def sent(block: list) -> Iterator[pa.RecordBatch]:
+            rows = split_suffixes(block, frequent, length, subtrees)
+            while some := list(islice(rows, SENT_ROWS)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names=schema)
 
         block, size = [], 0
         for batch in batches:
@@ -219,9 +222,9 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
                 block.append((doc_id, key, hasher.of(text.split())))
                 size += len(block[-1][2])
                 if size > BLOCK_WORDS:
-                    yield sent(block)
+                    yield from sent(block)
                     block, size = [], 0
-        yield sent(block)
+        yield from sent(block)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
