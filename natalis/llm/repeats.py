@@ -1,14 +1,15 @@
 """Removal of passages that another document had first.
 
-All suffixes of all texts, cut at the length of a repeat that counts, are
-partitioned by a prefix: the words up to the first one that is not frequent.  A
-frequent word alone would gather too many suffixes, so its prefixes grow until
-they split.  Each partition is a subtree of the corpus's suffix tree small
-enough for one task.  Its nodes at the cut are the repeats: suffixes that agree
-on that many words meet there, and adjacent ones merge into maximal repeats.
-
-A suffix travels as the hash of its words down to the cut (64 bits) with its
-place, not as text: 13 words each would make the exchange 13 times the corpus.
+Every sequence of as many words as a repeat needs is reduced to one hash.  Equal
+hashes are found by sorting, in partitions small enough for one task, and
+neighbouring repeats merge into the longest ones.  Equal hashes are taken for
+equal words: of 64 bits, two differ by chance about once in tens of gigabytes.
+
+A partition holds the sequences with one prefix: the words up to the first that is
+not frequent.  A frequent word alone would gather too many, so its prefixes grow
+until they split.
+
+A sequence travels as its hash with its place, not as text: 13 words each would make the exchange 13 times the corpus.
 The place names its text by a hash of id and text, since ids may be missing or
 repeated; the id only tells which document came first.
 A task sends a sequence of words only for the first document that has it among

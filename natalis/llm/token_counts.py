@@ -10,9 +10,9 @@ token before it and by the rule that two neighbours must stay two tokens when
 encoded together.  What the future needs is therefore only the set of positions
 where a token may still be open, each with the token before it.
 
-A text is cut into chunks.  A chunk's effect on the count is a map from what is
-open at its start to what is open at its end.  These maps compose
-associatively, so they are combined pairwise, as in a parallel prefix scan.
+A long text is counted in chunks.  Each chunk counts what lies between its first
+and its last sure border of tokens and hands on the text outside; neighbouring
+chunks join there, pairwise, and count what they joined.
 """
 
 from __future__ import annotations
