@@ -5,8 +5,7 @@ value of every key that changed.  Each batch is written to its own partition
 ``batch_id=N``; writing a batch again (after a restart replays it) replaces
 that partition, so nothing is counted twice.  The current table is the row of
 the highest batch for each key, which a partial aggregate (``max_by``) reads
-without gathering a key's history in one place.  A periodic compaction can
-rewrite the log as its current view.
+without gathering a key's history in one place.
 """
 
 from __future__ import annotations
