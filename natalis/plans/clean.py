@@ -91,16 +91,20 @@ def check_no_unknown_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_births(national(spark, data_dir), raw_year()).agg(*year_check())
 
 
-def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
+def clean_rows(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None,
+               years: tuple[int, int] | None = None) -> DataFrame:
     """Cleaned national rows computed from the stored extract (lazy).
 
     ``names`` optionally restricts the rows to cleaned names among a few
     literals.  For a literal that does not contain the rare-bucket text, the
     cleaned name equals it exactly when the raw name does, so the restriction
     is applied to the raw column, where the Parquet reader can use it to skip
-    row groups.
+    row groups.  ``years`` restricts them to a first and a last year in the same
+    way: years of four digits sort alike as text and as numbers.
     """
     nat = national(spark, data_dir)
+    if years is not None:
+        nat = nat.where(F.col("annais").between(*(f"{year:04d}" for year in years)))
     if names is not None:
         raw = [n for n in names if RARE_BUCKET not in n]
         if len(raw) == len(names):

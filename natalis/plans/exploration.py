@@ -60,7 +60,8 @@ def persistent_top_names(spark: SparkSession, data_dir: str) -> DataFrame:
     can take one of the ten ranks.
     """
     return cohorts.persistent_top_k(
-        clean_rows(spark, data_dir), "prenom", "annee", "nombre", PERSISTENT_YEARS, PERSISTENT_TOP_K,
+        clean_rows(spark, data_dir, years=(min(PERSISTENT_YEARS), max(PERSISTENT_YEARS))),
+        "prenom", "annee", "nombre", PERSISTENT_YEARS, PERSISTENT_TOP_K,
         drop_after_rank=F.col("prenom") != F.lit(RARE_BUCKET))
 
 
@@ -73,7 +74,7 @@ def first_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_among_rarest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among the 200 least-given names of 1950, those never given before 1950."""
-    return cohorts.first_seen_in_bottom_k(clean_rows(spark, data_dir), "prenom", "annee", "nombre",
+    return cohorts.first_seen_in_bottom_k(clean_rows(spark, data_dir, years=(0, RAREST_YEAR)), "prenom", "annee", "nombre",
                                           RAREST_YEAR, RAREST_K)
 
 

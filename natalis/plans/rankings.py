@@ -159,14 +159,14 @@ def rank_names_with_prefix(spark: SparkSession, data_dir: str, prefix: str = "CH
                            since: int = 2000) -> DataFrame:
     """Names starting with a prefix, ranked by births from a given year."""
     where = F.col("prenom").startswith(prefix) & (F.col("annee") >= since)
-    return rank_names(clean_rows(spark, data_dir), where, by_sex=False, longevity=False)
+    return rank_names(clean_rows(spark, data_dir, years=(since, 9999)), where, by_sex=False, longevity=False)
 
 
 def rank_names_with_pattern(spark: SparkSession, data_dir: str, pattern: str = "_VA",
                             first: int = 2005, last: int = 2015) -> DataFrame:
     """Names matching a LIKE pattern ('_' is one character), ranked by births in a year range."""
     where = F.col("prenom").like(pattern) & F.col("annee").between(first, last)
-    return rank_names(clean_rows(spark, data_dir), where, by_sex=False, longevity=False)
+    return rank_names(clean_rows(spark, data_dir, years=(first, last)), where, by_sex=False, longevity=False)
 
 
 def rank_names_by_longevity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,3 +194,12 @@ def test_a_surviving_unknown_year_is_counted(spark):
     from natalis.plans.clean import year_check
     rows = spark.createDataFrame([("XXXX",), ("1950",), (None,)], "raw_year string")
     assert tuple(rows.agg(*year_check()).first()) == (3, 1)
+
+
+def test_year_filters_reach_the_parquet_reader(spark, capsys):
+    from natalis.plans import exploration, rankings
+    from tests.conftest import data_dir
+    for job in (rankings.rank_names_with_prefix, rankings.rank_names_with_pattern, exploration.persistent_top_names,
+                exploration.first_seen_among_rarest):
+        job(spark, data_dir("sf0.001")).explain("formatted")
+        assert "GreaterThanOrEqual(annais," in capsys.readouterr().out
