@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalis.operators.one_per_key import join_one_per_key
+
 CONFLICT = "multiple"
 MISSING = "unclassified"
 
@@ -49,5 +51,5 @@ def attach(df: DataFrame, key: Column, lookup: DataFrame, out: str = "category",
     """
     keyed = df.withColumn("_key", key)
     table = lookup.select(F.col("name_key").alias("_key"), F.col("category").alias("_cat"), *carry)
-    joined = keyed.join(table, "_key", "left")
+    joined = join_one_per_key(keyed, table, "_key", "left")
     return joined.withColumn(out, F.coalesce(F.col("_cat"), F.lit(MISSING))).select(*df.columns, out, *carry)

@@ -8,7 +8,8 @@ few hundred groups (years, decades) but not for an open set such as names, so
 1. reduce the groups to their distinct order tuples (a partial aggregate, so a
    tuple shared by a third of the groups costs one row per task);
 2. give each tuple a coarse *bucket*: a monotone, log-scale step of its first
-   order value.  Equal tuples share a bucket and buckets sort like the tuples;
+   order value, or, where that takes few values, the value itself and a step of
+   the next.  Equal tuples share a bucket and buckets sort like the tuples;
 3. dense-rank tuples within their bucket (one task per bucket, in parallel);
 4. add the number of distinct tuples in all earlier buckets, computed on the
    table of buckets, whose size is bounded by the bucket domain (a few
@@ -35,10 +36,13 @@ class Order:
 
     ``descending`` orders put NULL first and ascending ones put it last, the
     way SQL engines that treat NULL as the largest value order them.
+    ``few_values`` marks integers from a small fixed domain, such as a number of
+    years: most rows may share one of them.
     """
 
     column: str
     descending: bool = True
+    few_values: bool = False
 
     @property
     def nulls_first(self) -> bool:
@@ -49,8 +53,8 @@ class Order:
         return c.desc_nulls_first() if self.descending else c.asc_nulls_last()
 
 
-def desc(column: str) -> Order:
-    return Order(column, True)
+def desc(column: str, few_values: bool = False) -> Order:
+    return Order(column, True, few_values)
 
 
 def asc(column: str) -> Order:
@@ -68,19 +72,21 @@ def _coarse_step(v: Column) -> Column:
 
 
 def _bucket_columns(order: list[Order]) -> list[Column]:
-    """Bucket of a tuple: position of NULL and the coarse step of the first key.
+    """Bucket of a tuple: for each key, the position of NULL and a step of the value.
 
-    Only the first key is bucketed: buckets then sort exactly like the tuples
+    Keys with few values are their own steps.  The first other key gets a coarse
+    step and is the last one looked at, so buckets sort exactly like the tuples
     they hold, whatever the later keys are.
     """
-    first = order[0]
-    v = F.col(first.column)
-    null_pos = 0 if first.nulls_first else 2
-    step = _coarse_step(v)
-    return [
-        F.when(v.isNull(), F.lit(null_pos)).otherwise(F.lit(1)).alias("_bn"),
-        F.coalesce(-step if first.descending else step, F.lit(0)).alias("_bs"),
-    ]
+    columns = []
+    for number, key in enumerate(order):
+        v = F.col(key.column)
+        step = v.cast("int") if key.few_values else _coarse_step(v)
+        columns += [F.when(v.isNull(), F.lit(0 if key.nulls_first else 2)).otherwise(F.lit(1)).alias(f"_b{number}n"),
+                    F.coalesce(-step if key.descending else step, F.lit(0)).alias(f"_b{number}s")]
+        if not key.few_values:
+            break
+    return columns
 
 
 def dense_rank_all(df: DataFrame, order: list[Order], out: str = "rnk",
@@ -114,8 +120,9 @@ def dense_rank_all(df: DataFrame, order: list[Order], out: str = "rnk",
         ),
     ).drop("_n")
     # Without a partition the offsets hold one row per bucket, a domain of a
-    # few thousand steps whatever the data, so they are broadcast.  With one
-    # they grow with the partition domain and adaptive execution decides.
+    # few thousand steps (for each value of a key that has few) whatever the
+    # data, so they are broadcast.  With one they grow with the partition domain
+    # and adaptive execution decides.
     if not part:
         offsets = F.broadcast(offsets)
     off_cols = {c: f"_o{i}" for i, c in enumerate(bucket_keys)}

@@ -108,16 +108,16 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_origin_trend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births and share of births per department, decade and origin category.
 
-    The regional form of the evolution chart.  The sheet lookup is attached
-    to the known regional rows as they are scanned (adaptive execution
-    broadcasts it when it proves small), and the births are then summed with
-    partial aggregation, so only the small per-department table is shuffled.
+    The regional form of the evolution chart.  Births are summed per name
+    first, so a popular name or the rare bucket brings few rows to the lookup.
     Names the sheet lacks, the rare bucket among them, count as
     'unclassified', so the shares of a department and decade cover all its
     births.
     """
-    rows = known_regional(spark, data_dir).withColumn("decade", decade_label(F.col("annais").cast("int")))
-    classified = lookup.attach(rows, name_key("preusuel"), build_name_lookup(spark, data_dir))
+    per_name = (known_regional(spark, data_dir)
+                .groupBy("dpt", decade_label(F.col("annais").cast("int")).alias("decade"), "preusuel")
+                .agg(F.sum("nombre").alias("nombre")))
+    classified = lookup.attach(per_name, name_key("preusuel"), build_name_lookup(spark, data_dir))
     per = (classified.groupBy("dpt", "decade", "category")
            .agg(F.sum("nombre").cast("bigint").alias("births")))
     return share_of_total(per, ["dpt", "decade"], "births").select("dpt", "decade", "category", "births", "share")

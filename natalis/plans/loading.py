@@ -3,13 +3,16 @@
 The national extract is one file (or folder of files) with a header line; the
 regional one arrives in parts of which only the first starts with a header.
 Both are bound by position to their declared schemas and validated value by
-value as they are written.  The catalog jobs store the extracts in a fresh
-database, as the first steps of the analysis do.
+value as they are written.  The catalog jobs store the extracts in a database of
+their own, as the first steps of the analysis do.  It is dropped at the end; the
+tables' files stay, and the result reads them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,36 +44,37 @@ def load_regional_extract(spark: SparkSession, part_paths: list[str], namespace:
 
 # --- stored tables of the extracts ------------------------------------------------
 
-def _fresh_namespace(spark: SparkSession) -> tuple[str, str]:
-    """A database name not used before, and its folder."""
+@contextmanager
+def _own_namespace(spark: SparkSession) -> Iterator[tuple[str, str]]:
+    """A new database for one run, and a folder outside it for its tables' files."""
     name = f"{NAMESPACE}_{uuid.uuid4().hex[:10]}"
-    root = table_path(spark, f"{name}.db")
-    create_database(spark, name, root)
-    return name, root
+    create_database(spark, name, table_path(spark, f"{name}.db"))
+    try:
+        yield name, table_path(spark, name)
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
-def _store(spark: SparkSession, df: DataFrame, namespace: str, root: str, table: str,
-           schema: T.StructType) -> str:
-    """Declare a typed table and write ``df`` into it by position."""
-    qualified = declare_table(spark, namespace, table, schema, f"{root}/{table}")
-    df.write.mode("overwrite").insertInto(qualified)
-    spark.sql(f"REFRESH TABLE {qualified}")
-    return qualified
+def _append(rows: DataFrame, namespace: str, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """Declare a typed table, write ``rows`` into it by position and return its files' rows."""
+    spark = rows.sparkSession
+    location = f"{root}/{table}"
+    rows.write.insertInto(declare_table(spark, namespace, table, schema, location))
+    return spark.read.schema(schema).parquet(location)
 
 
 def create_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a fresh database, make it current, store the national extract, return it.
+    """Create a database, make it current, store the national extract in it and return it read back.
 
     The session's current database is restored afterwards.
     """
     previous = spark.catalog.currentDatabase()
-    name, root = _fresh_namespace(spark)
-    spark.catalog.setCurrentDatabase(name)
-    try:
-        qualified = _store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
-    return spark.table(qualified)
+    with _own_namespace(spark) as (name, root):
+        spark.catalog.setCurrentDatabase(name)
+        try:
+            return _append(national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +84,9 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the national extract, then append it by position to a second declared table."""
-    name, root = _fresh_namespace(spark)
-    source = _store(spark, national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
-    target = declare_table(spark, name, "national_copy", NATIONAL_SCHEMA, f"{root}/national_copy")
-    spark.table(source).write.insertInto(target)
-    spark.sql(f"REFRESH TABLE {target}")
-    return spark.table(target)
+    with _own_namespace(spark) as (name, root):
+        stored = _append(national(spark, data_dir), name, root, "national_raw", NATIONAL_SCHEMA)
+        return _append(stored, name, root, "national_copy", NATIONAL_SCHEMA)
 
 
 def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +94,19 @@ def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Output: ``table_name, ordinal, column_name, data_type, n_rows``.
     """
-    name, root = _fresh_namespace(spark)
     tables = [("national_raw", national(spark, data_dir), NATIONAL_SCHEMA),
               ("regional_raw", regional(spark, data_dir), REGIONAL_SCHEMA),
               ("clean_births", clean_rows(spark, data_dir), CLEAN_SCHEMA)]
     out = None
-    for table, df, schema in tables:
-        stored = spark.table(_store(spark, df, name, root, table, schema))
-        # One row per declared column: the schema's size, not the data's.
-        columns = spark.createDataFrame(
-            [(table, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.schema.fields)],
-            "table_name string, ordinal int, column_name string, data_type string")
-        size = stored.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(table))
-        described = columns.join(F.broadcast(size), "table_name")
-        out = described if out is None else out.unionByName(described)
+    with _own_namespace(spark) as (name, root):
+        for table, rows, schema in tables:
+            stored = _append(rows, name, root, table, schema)
+            # One row per declared column: the schema's size, not the data's.
+            columns = spark.createDataFrame(
+                [(table, i + 1, f.name, f.dataType.simpleString())
+                 for i, f in enumerate(spark.table(f"{name}.{table}").schema.fields)],
+                "table_name string, ordinal int, column_name string, data_type string")
+            size = stored.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(table))
+            described = columns.join(F.broadcast(size), "table_name")
+            out = described if out is None else out.unionByName(described)
     return out

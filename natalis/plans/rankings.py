@@ -85,7 +85,7 @@ def rank_names(clean: DataFrame, where: Column, by_sex: bool, longevity: bool) -
     keys = ["prenom", "sexe"] if by_sex else ["prenom"]
     groups = _births_and_years(clean.where(where), keys)
     if longevity:
-        order, measures = [desc("n_years"), desc("births")], ["n_years", "births"]
+        order, measures = [desc("n_years", few_values=True), desc("births")], ["n_years", "births"]
     else:
         order, measures = [desc("births"), desc("n_years")], ["births", "n_years"]
     return _ranked(groups, order, [*keys, *measures], bounded=False)
