@@ -3,7 +3,8 @@
 Every sequence of as many words as a repeat needs is reduced to one hash.  Equal
 hashes are found by sorting, in partitions small enough for one task, and
 neighbouring repeats merge into the longest ones.  Equal hashes are taken for
-equal words: of 64 bits, two differ by chance about once in tens of gigabytes.
+equal words.  Only hashes of one partition or block meet, a few million at a time,
+so a false match of 64 bits is expected about once in a hundred terabytes.
 
 A partition holds the sequences with one prefix: the words up to the first that is
 not frequent.  A frequent word alone would gather too many, so its prefixes grow

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
 from natalis.llm.words import utf8
+from natalis.operators.one_per_key import join_one_per_key
 from natalis.session import checkpoint_dir
 
 SEGMENTS = 4
@@ -126,6 +127,6 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     # Only fingerprints with links have a component of several; the rest stand alone.
     grouped = prints.join(members, "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(smallest, "component").select("print", "component_id")
+    labels = join_one_per_key(grouped, smallest, "component").select("print", "component_id")
     return sketched.join(labels, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
 from natalis.llm.small_world import BLOCK, DEGREE, SmallWorld
+from natalis.operators.one_per_key import join_one_per_key
 from natalis.session import checkpoint_dir
 
 SHARD_VECTORS = 8192
@@ -83,7 +84,7 @@ def _build(members: pa.Table) -> pa.Table:
     packed = pa.scalar(vectors.tobytes())
     graph = SmallWorld.build(_unit(packed, size).astype(np.float32))
     layers = [links.astype(np.int32).tobytes() for links in graph.layers]
-    return members.select(["label", "size", "shard"]).slice(0, 1).append_column(
+    return members.select(["label", "size", "shards", "shard"]).slice(0, 1).append_column(
         "keys", pa.array([members.column("key").to_numpy().tobytes()], pa.binary())).append_column(
         "copies", pa.array([members.column("copies").to_numpy().tobytes()], pa.binary())).append_column(
         "vectors", pa.array([packed.as_py()], pa.binary())).append_column(
@@ -149,21 +150,25 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, shard_vectors: int = S
     shards = different.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).alias("shards"))
     dealt = different.join(shards, ["label", "size"]).withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
     kind = vectors.schema["label"].dataType.simpleString()
-    graphs = dealt.select("label", "size", "shard", "key", "copies", "embedding").groupBy(
+    graphs = dealt.select("label", "size", "shards", "shard", "key", "copies", "embedding").groupBy(
         "label", "size", "shard").applyInArrow(
-        _build, f"label {kind}, size int, shard long, keys binary, copies binary, vectors binary, "
+        _build, f"label {kind}, size int, shards long, shard long, keys binary, copies binary, vectors binary, "
                 "layers array<binary>").checkpoint()
-    queried = graphs.select("label", "size", F.col("shard").alias("in_shard"), F.col("keys").alias("in_keys"),
-                            F.col("copies").alias("in_copies"), F.col("vectors").alias("in_vectors"), "layers")
-    found = (graphs.select("label", "size", "shard", "keys", "vectors").join(queried, ["label", "size"])
-             .groupBy("label", "size", "shard", "in_shard").applyInArrow(_query(least), "a long, b long, links long")
-             .checkpoint())
+    # Each pair of shards is a key of its own, so a frequent label fills no single task.
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
+    queries = graphs.select("label", "size", "shard", each.alias("in_shard"), "keys", "vectors")
+    queried = graphs.select("label", "size", each.alias("shard"), F.col("shard").alias("in_shard"),
+                            F.col("keys").alias("in_keys"), F.col("copies").alias("in_copies"),
+                            F.col("vectors").alias("in_vectors"), "layers")
+    pair = ["label", "size", "shard", "in_shard"]
+    found = (queries.join(queried, pair).groupBy(pair)
+             .applyInArrow(_query(least), "a long, b long, links long").checkpoint())
     counts = found.where("b IS NULL").groupBy("a").agg((F.sum("links") - 1).alias("n_links"))
     members = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     grouped = (different.select("key", "first_id").join(counts, F.col("key") == F.col("a")).drop("a")
                .join(members, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key")))
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(smallest, "group").select("key", "n_links", "component_id")
+    labels = join_one_per_key(grouped, smallest, "group").select("key", "n_links", "component_id")
     return (rows.select("vec_id", "key").join(labels, "key", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.when(F.col("key").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
