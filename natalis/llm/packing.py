@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from natalis.llm.encoding import shared_encoder
+from natalis.llm.words import release_memory
 from natalis.session import checkpoint_dir
 
 SHARD_PIECES = 8192
@@ -166,6 +167,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_id
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = shared_encoder(vocabulary.value)
         for batch in batches:
             rows, at = [], []

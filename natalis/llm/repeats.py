@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from natalis.llm.words import WordHashes, mix, pack_numbers, unpack_numbers, utf8
+from natalis.llm.words import WordHashes, mix, pack_numbers, release_memory, unpack_numbers, utf8
 from natalis.session import checkpoint_dir
 
 # Suffixes of a subtree, and words a task reads before it sends them on.
@@ -210,6 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     subtrees, groups = total // SUBTREE_SUFFIXES + 1, total // GROUP_WORDS + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hasher, schema = WordHashes(), ["subtree", "n", "labels", "ids", "keys", "counts", "starts"]
         kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
 
@@ -229,15 +230,21 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
         yield from sent(block)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
-            words = [text.split() for text in utf8(batch.column("text"))]
-            kept = [drop_words(w, s) for w, s in zip(words, batch.column("_spans").to_pylist())]
-            added = {"n_words": [len(w) for w in words], "n_removed": [len(w) - len(k) for w, k in zip(words, kept)]}
+            n_words, n_removed, kept = [], [], []
+            for text, spans in zip(utf8(batch.column("text")), batch.column("_spans").to_pylist()):
+                words = text.split()
+                left = drop_words(words, spans)
+                n_words.append(len(words))
+                n_removed.append(len(words) - len(left))
+                kept.append(b" ".join(left))
             given = [c for c in batch.schema.names if c not in ("_spans", "_repeat_key")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in given), *(pa.array(c, pa.int64()) for c in added.values()),
-                 pa.array([b" ".join(k) for k in kept], pa.binary()).cast(pa.string())],
-                names=[*given, *added, "kept_text"])
+                [*(batch.column(c) for c in given), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                 pa.array(kept, pa.binary()).cast(pa.string())],
+                names=[*given, "n_words", "n_removed", "kept_text"])
+        release_memory()
 
     repeats = (texts.mapInArrow(split, _SUFFIXES).groupBy("subtree")
                .applyInArrow(lambda table: find_repeats(table, groups), "documents int, keys binary, starts binary")

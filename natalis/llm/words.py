@@ -7,6 +7,8 @@ A word is a run of characters other than space and the control characters
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 
 import numpy as np
@@ -20,6 +22,19 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CACHE_ENTRIES = 250_000
 
 
+def release_memory() -> None:
+    """Hand unused memory back to the system.
+
+    Python workers outlive their tasks and keep what these have freed, which the
+    next job in the same container then lacks.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim is not None:
+        trim(0)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts of an Arrow string column as bytes; null becomes empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
