@@ -34,8 +34,9 @@ def anchor_items(block: Column) -> Column:
 
     An item counts only up to its closing ``</li>``: on a page cut short, the
     last, unfinished item is not returned, even when its anchor closed.
+    Possessive repeats (``*+``) read every character once.
     """
-    return F.regexp_extract_all(block, F.lit(r"<li>\s*<a\b[^>]*>([^<]*)</a>(?:(?!<li>)[\s\S])*?</li>"), 1)
+    return F.regexp_extract_all(block, F.lit(r"<li>\s*+<a\b[^>]*+>([^<]*+)</a>[^<]*+(?:<(?!/?li>)[^<]*+)*+</li>"), 1)
 
 
 def list_names(pages: DataFrame, html: str, list_class: str, attribute: str, keep: list[str]) -> DataFrame:

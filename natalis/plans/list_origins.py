@@ -39,13 +39,16 @@ def spread_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     if not names:
         return known
     distance = 1
+    unknown = members.join(known, "name_key", "left_anti").checkpoint()
     while True:
-        votes = members.join(known, "name_key").groupBy("url").agg(
+        # Only lists that hold a name still unknown have something to tell.
+        asked = members.join(unknown.select("url").distinct(), "url", "left_semi") if distance > 1 else members
+        votes = asked.join(known, "name_key").groupBy("url").agg(
             F.sum("score").alias("n"), *(F.sum(F.when(F.col("category") == c, F.col("score")).otherwise(0.0)).alias(f"c{i}")
                                          for i, c in enumerate(names)))
         lists = votes.select("url", *(F.log((F.col(f"c{i}") + PRIOR * shares[c] / total) / (F.col("n") + PRIOR)).alias(f"c{i}")
                                       for i, c in enumerate(names)))
-        sums = (members.join(known, "name_key", "left_anti").join(lists, "url").groupBy("name_key")
+        sums = (unknown.join(lists, "url").groupBy("name_key")
                 .agg(*(F.sum(f"c{i}").alias(f"c{i}") for i in range(len(names)))))
         best = F.greatest(*(F.struct(F.col(f"c{i}").alias("sum"), F.lit(c).alias("category")) for i, c in enumerate(names))
                           ) if len(names) > 1 else F.struct(F.col("c0").alias("sum"), F.lit(names[0]).alias("category"))
@@ -55,6 +58,9 @@ def spread_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
         if not reached.head(1):
             return known
         known = known.unionByName(reached).checkpoint()
+        unknown = unknown.join(reached, "name_key", "left_anti").checkpoint()
+        if not unknown.head(1):
+            return known
         distance += 1
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from natalis.operators.html_lists import anchor_items, list_block
 from natalis.plans import scraping
 from natalis.sources.tables import list_pages
 from tests.conftest import data_dir
@@ -109,3 +110,11 @@ def test_references_decode_and_blank_items_drop(spark):
                                   "stored_at timestamp, http_status int, html string")
     got = sorted((r.url, r.category, r.name) for r in scraping.name_lists(pages).collect())
     assert got == [("u1", "latin", n) for n in sorted(["Loïc", "Maël", "R&B", "Zoé"])]
+
+
+def test_items_with_much_markup_after_their_name(spark):
+    # A made-up page: the first item is closed after thousands of tags, the last one never.
+    more = "<b>x</b> " * 20_000
+    page = f'<ul class="prenoms"><li><a href="#">ANNA</a>{more}</li>\n<li ><li> <a>EVA</a></li><li><a>LEO</a>{more}'
+    rows = spark.createDataFrame([(page,)], "html string")
+    assert rows.select(anchor_items(list_block(rows.html, "prenoms"))).first()[0] == ["ANNA", "EVA"]
