@@ -19,7 +19,7 @@ from natalis.plans.clean import clean_rows
 from natalis.plans.classification import build_name_lookup
 from natalis.plans.regional import rebalance_regional
 from natalis.plans.scraping import name_lists
-from natalis.session import store
+from natalis.session import checkpoint_dir, store
 from natalis.sources.tables import list_pages
 
 DISTINCTIVE_NAMES = 10
@@ -56,12 +56,14 @@ def department_origin_trend_corrected(spark: SparkSession, data_dir: str) -> Dat
     """Births and share per department, year and category beside the country's share; written as the chart table.
 
     Births are summed per name first, so that no name brings more rows to the
-    lookup than there are departments and years.
+    lookup than there are departments and years.  The births of each department,
+    year and category are few, and all shares follow from them.
     """
+    checkpoint_dir(spark)
     per_name = (rebalance_regional(spark, data_dir).groupBy("dpt", "annais", "preusuel")
                 .agg(F.sum("nombre_adjusted").alias("b")))
     per = (lookup.attach(per_name, name_key("preusuel"), origin_lookup(spark, data_dir))
-           .groupBy("dpt", "annais", "category").agg(F.sum("b").cast("bigint").alias("births")))
+           .groupBy("dpt", "annais", "category").agg(F.sum("b").cast("bigint").alias("births"))).checkpoint()
     country = share_of_total(per.groupBy("annais", "category").agg(F.sum("births").alias("births")), ["annais"], "births",
                              out="country_share", digits=None).select("annais", "category", "country_share")
     trend = share_of_total(per, ["dpt", "annais"], "births", digits=None).join(F.broadcast(country), ["annais", "category"])

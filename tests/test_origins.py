@@ -87,3 +87,10 @@ def test_gaps_after_spreading_hold_all_births(spark):
     total = spark.read.parquet(f"{folder}/nat_births.parquet").selectExpr("sum(nombre)").first()[0]
     assert sum(r.total_births for r in gaps) == total
     assert all(r.gap is None or r.gap == r.total_births - r.official for r in gaps)
+
+
+def test_shares_follow_from_births_that_are_summed_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(origins, "store", lambda rows, name: stored.append(rows) or rows)
+    origins.department_origin_trend_corrected(spark, data_dir("sf0.001"))
+    assert stored[0].inputFiles() == []  # nothing is read from the tables again
