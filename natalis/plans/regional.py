@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from natalis.functions.recode import RARE_BUCKET_RAW, decade_label, known_department, known_year
 from natalis.operators.allocate import allocate_to_totals
-from natalis.operators.rake import rake
+from natalis.operators.rake import apply_factors, column_factors
 from natalis.operators.ranking import desc, top_k_per_group
 from natalis.operators.stats import share_of_total
 from natalis.session import checkpoint_dir, store
@@ -124,26 +124,35 @@ def rake_regional_to_national(spark: SparkSession, data_dir: str) -> DataFrame:
     ``nombre`` (NULL where none are) and ``nombre_raked``.
     """
     checkpoint_dir(spark)
-    keys = ["sexe", "preusuel", "annais"]
+    keys, column = ["sexe", "preusuel", "annais"], ["dpt", "annais"]
     cells = (known_regional(spark, data_dir).groupBy(*keys, "dpt")
              .agg(F.sum("nombre").cast("bigint").alias("nombre")))
     row_targets = (national(spark, data_dir).where(known_year("annais"))
-                   .groupBy(*keys).agg(F.sum("nombre").cast("bigint").alias("row_target")))
-    shares = (cells.groupBy("annais", "dpt").agg(F.sum("nombre").alias("_d"))
-              .withColumn("_share", F.col("_d") / F.sum("_d").over(Window.partitionBy("annais"))).drop("_d"))
+                   .groupBy(*keys).agg(F.sum("nombre").cast("bigint").alias("row_target"))).checkpoint()
+    same = lambda a, b: reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
+    matched = cells.join(row_targets, same(cells, row_targets), "left").select(
+        *(cells[k] for k in keys), "dpt", "nombre", "row_target").checkpoint()
+    shares = (matched.groupBy("annais", "dpt").agg(F.sum("nombre").alias("_d"))
+              .withColumn("_share", F.col("_d") / F.sum("_d").over(Window.partitionBy("annais"))).drop("_d")).checkpoint()
     year_target = row_targets.groupBy("annais").agg(F.sum("row_target").alias("_yt"))
     col_targets = shares.join(year_target, "annais").select(
         "annais", "dpt", (F.col("_share") * F.col("_yt")).alias("col_target"))
-    same = lambda a, b: reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
-    matched = cells.join(row_targets, same(cells, row_targets), "left").select(
-        *(cells[k] for k in keys), "dpt", "nombre", "row_target", F.col("nombre").cast("double").alias("_seed"))
     # Cells that hold no births have nothing to scale and are left out.
-    seeded = cells.where("nombre > 0").select(*keys).distinct()
-    missing = (row_targets.join(seeded, same(row_targets, seeded), "left_anti").join(F.broadcast(shares), "annais")
-               .select(*keys, "dpt", F.lit(None).cast("bigint").alias("nombre"), "row_target",
-                       (F.col("_share") * F.col("row_target")).alias("_seed")))
-    raked = rake(matched.where("row_target IS NOT NULL AND nombre > 0").unionByName(missing), keys, ["dpt", "annais"], "_seed",
-                 "row_target", col_targets, "col_target", out="nombre_raked")
+    seeded = matched.where("nombre > 0").select(*keys).distinct()
+    missing = row_targets.join(seeded, same(row_targets, seeded), "left_anti").checkpoint()
+    # All groups that start from the shares of one year are proportional, so they are fitted as one.
+    together = (missing.where("row_target IS NOT NULL").groupBy("annais").agg(F.sum("row_target").alias("row_target"))
+                .join(shares, "annais").select(
+                    F.lit(None).cast("string").alias("sexe"), F.lit(None).cast("string").alias("preusuel"), "annais", "dpt",
+                    "row_target", (F.col("_share") * F.col("row_target")).alias("_seed"), F.lit(True).alias("_together")))
+    known = matched.where("row_target IS NOT NULL AND nombre > 0")
+    fitted = known.select(*keys, "dpt", "row_target", F.col("nombre").cast("double").alias("_seed"), F.lit(False).alias("_together"))
+    factors = column_factors(fitted.unionByName(together.where("_seed IS NOT NULL")), [*keys, "_together"], column, "_seed",
+                             "row_target", col_targets, "col_target").checkpoint()
+    raked = apply_factors(known, factors, keys, column, "nombre", "row_target", "nombre_raked")
+    parts = apply_factors(shares.withColumn("_whole", F.lit(1.0)), factors, ["annais"], column, "_share", "_whole", "_part")
+    spread = missing.join(F.broadcast(parts), "annais").select(
+        *keys, "dpt", F.lit(None).cast("bigint").alias("nombre"), (F.col("_part") * F.col("row_target")).alias("nombre_raked"))
     unmatched = matched.where("row_target IS NULL").withColumn("nombre_raked", F.col("nombre").cast("double"))
-    columns = ["sexe", "preusuel", "annais", "dpt", "nombre", "nombre_raked"]
-    return raked.select(*columns).unionByName(unmatched.select(*columns))
+    columns = [*keys, "dpt", "nombre", "nombre_raked"]
+    return raked.select(*columns).unionByName(spread).unionByName(unmatched.select(*columns))
